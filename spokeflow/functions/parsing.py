@@ -102,24 +102,27 @@ def iso_day(c: Column | str) -> Column:
     return F.when(c.rlike(WEATHER_DATE_RE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def start_timestamp(c: Column | str) -> Column:
+def start_timestamp(c: Column | str, local: bool = False) -> Column:
     """A start or stop time read as a timestamp of the local clock.
 
     Date as in :func:`start_day`, then ``H:mm`` or ``H:mm:ss`` with an
     optional fraction of a second (kept to microseconds).  Impossible dates
-    and clock values give NULL.
+    and clock values give NULL.  With ``local=True`` the result is a
+    timestamp without time zone, for arithmetic between two stamps that no
+    daylight-saving shift of the session zone can disturb.
     """
     norm = F.regexp_replace(_col(c), US_DATE_PREFIX_RE, "$3-$1-$2 ")
     parts = F.split(norm, "[-: .]")
     sec = F.coalesce(F.try_element_at(parts, F.lit(6)), F.lit("0"))
     frac = F.coalesce(F.try_element_at(parts, F.lit(7)), F.lit(""))
-    secs = F.concat(sec, F.lit("."), F.rpad(F.substring(frac, 1, 6), 6, "0")).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
-        parts[0].cast("int"),
-        parts[1].cast("int"),
-        parts[2].cast("int"),
-        parts[3].cast("int"),
-        parts[4].cast("int"),
+    secs = F.concat(sec, F.lit("."), F.rpad(F.substring(frac, 1, 6), 6, "0")).try_cast("decimal(8,6)")
+    make = F.try_make_timestamp_ntz if local else F.try_make_timestamp
+    ts = make(
+        F.try_element_at(parts, F.lit(1)).try_cast("int"),
+        F.try_element_at(parts, F.lit(2)).try_cast("int"),
+        F.try_element_at(parts, F.lit(3)).try_cast("int"),
+        F.try_element_at(parts, F.lit(4)).try_cast("int"),
+        F.try_element_at(parts, F.lit(5)).try_cast("int"),
         secs,
     )
     return F.when(norm.rlike(ISO_TIMESTAMP_RE), ts)
@@ -134,3 +137,8 @@ def norm_user_type(c: Column | str) -> Column:
 def is_subscriber(c: Column | str) -> Column:
     """True when the trimmed user type is ``subscriber`` in any case (NULL-safe)."""
     return F.coalesce(F.lower(F.trim(_col(c))) == "subscriber", F.lit(False))
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
