@@ -116,10 +116,10 @@ def bfs_hops(nodes: DataFrame, edges: DataFrame, source: int, max_iter: int = 10
 def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 10) -> DataFrame:
     """Weighted label propagation on the undirected graph: ``id, label``.
 
-    In each round half of the nodes (alternating by a hash of the id) take
-    the label with the largest total weight among their neighbours (ties:
-    smaller label); the other half keep theirs.  Alternating halves stops
-    the two-cycle swaps of fully synchronous updates.  Nodes without
+    In each round about half of the nodes (chosen by a hash of the id and
+    the round) take the label with the largest total weight among their
+    neighbours (ties: smaller label); the others keep theirs.  Updating a
+    changing half stops the two-cycle swaps of fully synchronous updates.  Nodes without
     neighbours keep their own label.  Stops after two quiet rounds in a row
     or ``max_iter`` rounds.
     """
@@ -133,7 +133,7 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 10) ->
         scores = w.join(labels, w.src == labels.id).groupBy("dst", "label").agg(F.sum("weight").alias("_s"))
         pick = F.row_number().over(Window.partitionBy("dst").orderBy(F.desc("_s"), "label"))
         best = scores.select("dst", F.col("label").alias("_best"), pick.alias("_r")).where("_r = 1")
-        turn = F.pmod(F.xxhash64("id"), F.lit(2)) == (r % 2)
+        turn = F.pmod(F.xxhash64("id", F.lit(r)), F.lit(2)) == 0
         nxt = materialize(
             labels.join(best, labels.id == best.dst, "left").select(
                 "id", F.when(turn, F.coalesce("_best", "label")).otherwise(F.col("label")).alias("label")
