@@ -50,10 +50,18 @@ def keep_dated_rows(df: DataFrame, column: str) -> DataFrame:
 def distinct_lines(df: DataFrame, keys: Sequence[str] = ("src_file", "src_line")) -> DataFrame:
     """One row per delivered line: drops copies from a re-delivered file.
 
-    Copies of a line are identical, so keeping any one is exact.  Project the
-    columns you need before calling this so the shuffle carries only them.
+    Copies of a line (rows equal in ``keys``) are identical in every
+    column, so a plain ``distinct`` over the projected columns keeps exactly
+    one row per line.  That is a hash aggregate with a partial step in each
+    task (no sort, unlike keeping the first row of each key), and it is
+    deterministic, so Spark can reuse its shuffle when a plan reads the
+    result twice.  Project the columns you need first so the shuffle
+    carries only them; ``keys`` must be among them.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the line key columns {missing}")
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:

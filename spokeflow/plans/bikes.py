@@ -77,10 +77,12 @@ def dormant_bikes(trips_df: DataFrame, idle_days: int = 30) -> DataFrame:
 def bike_relocation_gaps(trips_df: DataFrame) -> DataFrame:
     """Trips that start somewhere other than where the bike's previous trip ended.
 
-    Trips are ordered per bike by start time, file and line.  Within a day
-    the previous trip comes from a window over (bike, day); for a day's
-    first trip it is the last trip of the bike's previous active day, found
-    by a window over one summary row per (bike, day).
+    Trips are ordered per bike by start time, file and line.  One window
+    over (bike, day) gives each trip its previous trip within the day and
+    marks the day's first and last trips.  A day's first trip follows the
+    last trip of the bike's previous active day: a second window, per bike,
+    runs over the first and last trips only -- at most two rows per bike and
+    day, so its groups are bounded by the calendar, not by trips.
     """
     t = trips_df.select(
         "src_file",
@@ -90,29 +92,27 @@ def bike_relocation_gaps(trips_df: DataFrame) -> DataFrame:
         read_int("end_station_id").alias("e"),
         start_timestamp("start_time").alias("ts"),
     ).where(F.col("bike_id").isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull() & F.col("ts").isNotNull())
-    t = t.withColumn("day", F.to_date("ts"))
     order = ["ts", "src_file", "src_line"]
-    w_day = Window.partitionBy("bike_id", "day").orderBy(*order)
+    w_day = Window.partitionBy("bike_id", F.to_date("ts")).orderBy(*order)
     t = t.select(
-        "*",
+        "bike_id",
+        "s",
+        "e",
+        "ts",
+        "src_file",
+        "src_line",
         F.lag("e").over(w_day).alias("prev_e"),
         F.lag("ts").over(w_day).alias("prev_ts"),
-        F.row_number().over(w_day).alias("rn"),
-    )
-    summary = t.groupBy("bike_id", "day").agg(F.max(F.struct(*order, "e")).alias("_last"))
-    w_bike = Window.partitionBy("bike_id").orderBy("day")
-    summary = summary.select(
-        "bike_id",
-        "day",
-        F.lag(F.col("_last.e")).over(w_bike).alias("day_prev_e"),
-        F.lag(F.col("_last.ts")).over(w_bike).alias("day_prev_ts"),
-    )
-    firsts = t.where(F.col("rn") == 1).drop("prev_e", "prev_ts").join(summary, ["bike_id", "day"])
-    firsts = firsts.select(
-        "bike_id", "s", "ts", F.col("day_prev_e").alias("prev_e"), F.col("day_prev_ts").alias("prev_ts")
+        F.lead("ts").over(w_day).isNull().alias("_last"),
     )
-    rest = t.where(F.col("rn") > 1).select("bike_id", "s", "ts", "prev_e", "prev_ts")
-    moves = firsts.unionByName(rest).where(F.col("prev_e").isNotNull() & (F.col("prev_e") != F.col("s")))
+    first = F.col("prev_ts").isNull()
+    w_bike = Window.partitionBy("bike_id").orderBy(*order)
+    edges = t.where(first | F.col("_last")).select(
+        "bike_id", "s", "ts", first.alias("_first"),
+        F.lag("e").over(w_bike).alias("prev_e"), F.lag("ts").over(w_bike).alias("prev_ts"),
+    ).where("_first")
+    inner = t.where(~first).select("bike_id", "s", "ts", "prev_e", "prev_ts")
+    moves = edges.drop("_first").unionByName(inner).where(F.col("prev_e").isNotNull() & (F.col("prev_e") != F.col("s")))
     return moves.select(
         "bike_id",
         F.col("prev_ts").alias("prev_start"),
