@@ -85,6 +85,11 @@ def keyed_trips(lines: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFram
     therefore collapse to one row, so the table counts active bikes.
     """
     latest = latest_per_key(keyed_trip_candidates(lines), ["start_date", "bike_id"], list(order))
+    return keyed_columns(latest)
+
+
+def keyed_columns(latest: DataFrame) -> DataFrame:
+    """The keyed table's columns from deduplicated candidate lines."""
     cols = {
         "row_key": row_key("start_date", "bike_id"),
         "start_date": F.col("start_date"),
