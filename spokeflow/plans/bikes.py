@@ -58,13 +58,19 @@ def bike_lifetime_summary(trips_df: DataFrame) -> DataFrame:
 
 
 def dormant_bikes(trips_df: DataFrame, idle_days: int = 30) -> DataFrame:
-    """Bikes whose last ride is at least ``idle_days`` before the last day of data."""
+    """Bikes whose last ride is at least ``idle_days`` before the last day of data.
+
+    The last day of data is one aggregate value; the fleet, which grows with
+    the data, is never gathered into one task.
+    """
     t = _bike_days(trips_df).select(
         F.col("_bike").alias("bike_id"), F.col("_day").alias("day"), read_int("start_station_id").alias("station")
     )
     last = t.groupBy("bike_id").agg(F.max("day").alias("last_day"))
-    end = F.max("last_day").over(Window.partitionBy())
-    last = last.select("bike_id", "last_day", F.datediff(end, "last_day").alias("days_idle"))
+    end = last.agg(F.max("last_day")).first()[0]
+    if end is None:
+        return last.select("bike_id", "last_day", F.lit(0).alias("days_idle"), F.lit(None).cast("int").alias("last_station"))
+    last = last.select("bike_id", "last_day", F.datediff(F.lit(end), "last_day").alias("days_idle"))
     idle = last.where(F.col("days_idle") >= idle_days)
     stations = t.join(idle.select("bike_id", F.col("last_day").alias("day")), ["bike_id", "day"]).groupBy("bike_id").agg(
         F.min("station").alias("last_station")

@@ -68,10 +68,15 @@ def late_arrival_report(ride_lines: DataFrame, late_after_days: int = LATE_AFTER
 
 
 def duplicate_line_report(ride_lines: DataFrame) -> DataFrame:
-    """Trip contents (all 15 fields as text) carried by more than one line."""
-    g = ride_lines.groupBy(*TRIP_FIELDS).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("src_file").alias("files"),
+    """Trip contents (all 15 fields as text) carried by more than one line.
+
+    Two plain aggregations -- lines per (content, file), then per content --
+    so counting distinct files needs no expanded copy of every line.
+    """
+    per_file = ride_lines.groupBy(*TRIP_FIELDS, "src_file").agg(F.count(F.lit(1)).alias("_n"))
+    g = per_file.groupBy(*TRIP_FIELDS).agg(
+        F.sum("_n").cast("bigint").alias("copies"),
+        F.count(F.lit(1)).alias("files"),
         F.min("src_file").alias("first_file"),
     )
     return g.where(F.col("copies") > 1).select("bike_id", "start_time", "copies", "files", "first_file")
