@@ -25,7 +25,7 @@ from spokeflow.functions.parsing import (
 from spokeflow.operators.quantiles import exact_percentiles
 from spokeflow.plans.trips import trips
 from spokeflow.session import output_path
-from spokeflow.sources.sinks import replace_table
+from spokeflow.sources.sinks import store_table
 from spokeflow.sources.tables import read_ride_lines
 
 
@@ -155,6 +155,7 @@ def hourly_departures_by_station(trips_df: DataFrame) -> DataFrame:
     t = t.select("station_id", kind.alias("day_kind"), F.hour("ts").alias("hour"), F.to_date("ts").alias("day"))
     days = t.groupBy("day_kind").agg(F.count_distinct("day").alias("days"))
     dep = t.groupBy("station_id", "day_kind", "hour").agg(F.count(F.lit(1)).alias("departures"))
+    # ``days`` has one row per day kind (two rows), so broadcasting it is safe.
     j = dep.join(F.broadcast(days), "day_kind")
     return j.select(
         "station_id", "day_kind", "hour", "departures", "days", (F.col("departures") / F.col("days")).alias("avg_per_day")
@@ -362,7 +363,7 @@ def station_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the station table, writes it to the shared folder and returns it as stored."""
     cols = [f"{p}_station_{c}" for p in ("start", "end") for c in ("id", "name", "latitude", "longitude")]
     catalog = station_catalog(_trips(spark, tables_dir, "start_time", *cols))
-    return replace_table(catalog, output_path(spark, "station_catalog"))
+    return store_table(catalog, output_path(spark, "station_catalog"))
 
 
 def station_name_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import types as T
 
 from spokeflow.plans.ingest import append_files, load_keyed_incrementally
@@ -15,7 +17,7 @@ from spokeflow.sources.sinks import (
     create_table,
     drop_tables,
     read_report,
-    replace_table,
+    store_table,
     scan_table,
     write_report,
 )
@@ -38,10 +40,12 @@ def test_report_round_trip_with_header(spark, small_dir):
         assert f.readline().rstrip("\n").split("\t")[:2] == ["bike_id", "user_type"]
 
 
-def test_replace_table_replaces(spark):
+def test_store_table_writes_new_tables_only(spark):
     path = os.path.join(_new_dir(), "t")
-    replace_table(spark.range(5), path)
-    assert replace_table(spark.range(3), path).count() == 3
+    assert store_table(spark.range(5), path).count() == 5
+    with pytest.raises(Exception, match="already exists"):
+        store_table(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 5
 
 
 def test_catalog_tables_create_append_keep_and_drop(spark):
