@@ -108,16 +108,11 @@ def station_monthly_rank(trips_df: DataFrame) -> DataFrame:
     )
 
 
-def _ends(trips_df: DataFrame, extra=()) -> DataFrame:
-    """Both ends of each trip: one row per (trip, side) with the side's station id."""
+def _ends(trips_df: DataFrame) -> DataFrame:
+    """Both ends of each trip: one row per (trip, side) with the side's station id and start day."""
     day = start_day("start_time")
-    cols = [c for c in extra]
-    starts = trips_df.select(read_int("start_station_id").alias("station_id"), day.alias("day"), *[
-        F.col(f"start_station_{c}").alias(c) for c in cols
-    ])
-    ends = trips_df.select(read_int("end_station_id").alias("station_id"), day.alias("day"), *[
-        F.col(f"end_station_{c}").alias(c) for c in cols
-    ])
+    starts = trips_df.select(read_int("start_station_id").alias("station_id"), day.alias("day"))
+    ends = trips_df.select(read_int("end_station_id").alias("station_id"), day.alias("day"))
     return starts.unionByName(ends)
 
 

@@ -25,7 +25,6 @@ from spokeflow.functions.parsing import (
     read_double,
     read_int,
     start_day,
-    start_timestamp,
 )
 from spokeflow.operators.cleaning import all_present, distinct_lines, latest_per_key
 from spokeflow.schemas import (
@@ -141,11 +140,3 @@ def trips(lines: DataFrame, columns: Sequence[str] = TRIP_FIELDS) -> DataFrame:
     keep = ["src_file", "src_line", *[c for c in columns if c not in ("src_file", "src_line")]]
     return distinct_lines(lines.select(*keep))
 
-
-def with_start_fields(df: DataFrame, day: bool = True, timestamp: bool = False) -> DataFrame:
-    """Adds ``start_day`` and/or ``start_ts`` parsed from ``start_time``."""
-    if timestamp:
-        df = df.withColumn("start_ts", start_timestamp("start_time"))
-    if day:
-        df = df.withColumn("start_day", start_day("start_time"))
-    return df
