@@ -14,6 +14,18 @@ import sys
 from pyspark.sql import SparkSession
 
 from spokeflow.catalog import REPORTS
+from spokeflow.session import scale_settings
+
+
+def apply_scale_settings(spark: SparkSession, tables_dir: str) -> None:
+    """Size shuffles and splits for the input, keeping any value set at submit time."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(jvm_path).getLength()
+    explicit = spark.sparkContext.getConf()
+    for key, value in scale_settings(size, spark.sparkContext.defaultParallelism).items():
+        if not explicit.contains(key) and not key.startswith("spark.sql.streaming.stateStore"):
+            spark.conf.set(key, value)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -34,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
+    apply_scale_settings(spark, args.tables)
     REPORTS[args.report](spark, args.tables).write.mode("errorifexists").parquet(args.out)
     return 0
 

@@ -44,3 +44,27 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Target bytes per shuffle partition and per input split.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int = 8) -> dict[str, str]:
+    """Spark settings sized for reading ``input_bytes`` of line tables.
+
+    Shuffles start with about one partition per 256 MB of input (at least
+    two per core) and adaptive execution merges small ones and splits skewed
+    ones at run time; scans read 256 MB splits.  Streaming state lives in
+    RocksDB so it can grow past executor memory.
+    """
+    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
