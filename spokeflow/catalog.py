@@ -58,6 +58,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_name_history": stations.station_name_history_job,
     "station_coordinate_conflicts": stations.station_coordinate_conflicts_job,
     "route_distance_speed": stations.route_distance_speed_job,
+    "station_rebalancing_needs": stations.station_rebalancing_needs_job,
     "bike_daily_usage": bikes.bike_daily_usage_job,
     "bike_relocation_gaps": bikes.bike_relocation_gaps_job,
     "bike_lifetime_summary": bikes.bike_lifetime_summary_job,

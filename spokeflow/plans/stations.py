@@ -311,6 +311,52 @@ def route_distance_speed(trips_df: DataFrame) -> DataFrame:
     )
 
 
+def station_rebalancing_needs(trips_df: DataFrame) -> DataFrame:
+    """Mean departures, arrivals and net outflow per station, weekday and hour.
+
+    A trip departs its start station in the hour of its start time and
+    arrives at its end station in the hour of its stop time (both read as
+    timestamps).  Means are per occurrence of that weekday in the span of
+    start days, so a station's typical hour-of-week flow shows where bikes
+    pile up and where they run out -- what a rebalancing crew plans against.
+    Weekday is 1 (Sunday) to 7 (Saturday).
+    """
+    start = start_timestamp("start_time")
+    stop = start_timestamp("stop_time")
+    t = trips_df.select(
+        start.alias("a"), stop.alias("b"),
+        read_int("start_station_id").alias("s"), read_int("end_station_id").alias("e"),
+    )
+    dep = t.where(F.col("a").isNotNull() & F.col("s").isNotNull()).select(
+        F.col("s").alias("station_id"), F.dayofweek("a").alias("weekday"), F.hour("a").alias("hour"),
+        F.lit(1).alias("d"), F.lit(0).alias("r"),
+    )
+    arr = t.where(F.col("b").isNotNull() & F.col("e").isNotNull()).select(
+        F.col("e").alias("station_id"), F.dayofweek("b").alias("weekday"), F.hour("b").alias("hour"),
+        F.lit(0).alias("d"), F.lit(1).alias("r"),
+    )
+    flows = dep.unionByName(arr).groupBy("station_id", "weekday", "hour").agg(
+        F.sum("d").cast("bigint").alias("departures"), F.sum("r").cast("bigint").alias("arrivals")
+    )
+    days = t.select(F.to_date("a").alias("day")).where(F.col("day").isNotNull())
+    span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).where(F.col("lo").isNotNull())
+    weeks = (
+        span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+        .groupBy(F.dayofweek("day").alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    j = flows.join(weeks, "weekday")
+    n = F.col("occurrences")
+    return j.select(
+        "station_id",
+        "weekday",
+        "hour",
+        (F.col("departures") / n).alias("avg_departures"),
+        (F.col("arrivals") / n).alias("avg_arrivals"),
+        ((F.col("departures") - F.col("arrivals")) / n).alias("avg_net_outflow"),
+    )
+
+
 # --- runners -----------------------------------------------------------------
 
 
@@ -372,3 +418,8 @@ def station_coordinate_conflicts_job(spark: SparkSession, tables_dir: str) -> Da
 def route_distance_speed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = [f"{p}_station_{c}" for p in ("start", "end") for c in ("id", "latitude", "longitude")]
     return route_distance_speed(_trips(spark, tables_dir, "trip_duration", *cols))
+
+
+def station_rebalancing_needs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ("start_time", "stop_time", "start_station_id", "end_station_id")
+    return station_rebalancing_needs(_trips(spark, tables_dir, *cols))
