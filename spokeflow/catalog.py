@@ -45,6 +45,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weekday_hour_profile": ridership.weekday_hour_profile_job,
     "age_band_gender_mix": ridership.age_band_gender_mix_job,
     "age_definition_gap": ridership.age_definition_gap_job,
+    "weather_sensitivity_by_station": ridership.weather_sensitivity_by_station_job,
     "busiest_start_stations": stations.busiest_start_stations_job,
     "top_routes_per_station": stations.top_routes_per_station_job,
     "hub_share_by_month": stations.hub_share_by_month_job,

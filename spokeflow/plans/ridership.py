@@ -245,6 +245,57 @@ def age_definition_gap(ride_lines: DataFrame) -> DataFrame:
     )
 
 
+def weather_sensitivity_by_station(
+    trips_df: DataFrame, weather: DataFrame, wet_above: float = 0.1
+) -> DataFrame:
+    """Mean departures per station on dry days and on wet days, and their ratio.
+
+    Days are keyed weather days with known precipitation within the span of
+    trip start days: dry when precipitation is 0, wet when above
+    ``wet_above`` inches (days in between count as neither).  A station's
+    mean is its departures on those days over the number of such days, so
+    days without departures count as 0 without building a station-by-day
+    grid.  ``wet_dry_ratio`` below 1 marks stations whose demand drops in rain.
+    """
+    daily = trips_per_day(trips_df)
+    cal = calendar_days(daily)
+    p = F.col("prcp")
+    kind = F.when(p == 0, "dry").when(p > wet_above, "wet")
+    days = (
+        weather.where(p.isNotNull())
+        .join(cal, F.col("weather_date") == cal.day)
+        .select(F.col("weather_date").alias("day"), kind.alias("kind"))
+        .where(F.col("kind").isNotNull())
+    )
+    # At most two rows (dry, wet): the day counts come back as two numbers.
+    per_kind = days.groupBy("kind").agg(F.count(F.lit(1)).alias("n_days"))
+    dep = (
+        trips_df.select(start_day("start_time").alias("day"), read_int("start_station_id").alias("station_id"))
+        .where(F.col("day").isNotNull() & F.col("station_id").isNotNull())
+        .join(days, "day")
+        .groupBy("station_id", "kind")
+        .agg(F.count(F.lit(1)).alias("departures"))
+    )
+    counts = {r["kind"]: r["n_days"] for r in per_kind.collect()}
+    sums = dep.groupBy("station_id").agg(
+        F.sum(F.when(F.col("kind") == "dry", F.col("departures")).otherwise(0)).alias("_dry"),
+        F.sum(F.when(F.col("kind") == "wet", F.col("departures")).otherwise(0)).alias("_wet"),
+    )
+    j = sums.select(
+        "*", F.lit(counts.get("dry", 0)).alias("dry_days"), F.lit(counts.get("wet", 0)).alias("wet_days")
+    )
+    avg_dry = F.when(F.col("dry_days") > 0, F.col("_dry") / F.col("dry_days"))
+    avg_wet = F.when(F.col("wet_days") > 0, F.col("_wet") / F.col("wet_days"))
+    return j.select(
+        "station_id",
+        F.col("dry_days").cast("bigint").alias("dry_days"),
+        F.col("wet_days").cast("bigint").alias("wet_days"),
+        avg_dry.alias("avg_dry_departures"),
+        avg_wet.alias("avg_wet_departures"),
+        F.when(avg_dry > 0, avg_wet / avg_dry).alias("wet_dry_ratio"),
+    )
+
+
 # --- runners -----------------------------------------------------------------
 
 
@@ -296,3 +347,8 @@ def age_band_gender_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def age_definition_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return age_definition_gap(read_ride_lines(spark, tables_dir))
+
+
+def weather_sensitivity_by_station_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _trips(spark, tables_dir, "start_time", "start_station_id")
+    return weather_sensitivity_by_station(t, _weather(spark, tables_dir))
