@@ -56,13 +56,25 @@ def zero_filled(daily: DataFrame, value: str = "trips") -> DataFrame:
 
 
 def daily_ridership_weather(trips_df: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per trip day: trips, distinct bikes, subscriber share, and the day's weather."""
-    daily = trips_per_day(
-        trips_df,
-        {
-            "bikes": F.count_distinct(read_int("bike_id")),
-            "_subs": F.sum(is_subscriber("user_type").cast("long")),
-        },
+    """Per trip day: trips, distinct bikes, subscriber share, and the day's weather.
+
+    Two plain aggregations -- per (day, bike), then per day -- count the
+    distinct bikes without an expanded copy of every trip.
+    """
+    per_bike = (
+        trips_df.select(
+            start_day("start_time").alias("day"),
+            read_int("bike_id").alias("bike"),
+            is_subscriber("user_type").cast("long").alias("sub"),
+        )
+        .where(F.col("day").isNotNull())
+        .groupBy("day", "bike")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("sub").alias("subs"))
+    )
+    daily = per_bike.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("trips"),
+        F.count("bike").alias("bikes"),
+        F.sum("subs").alias("_subs"),
     )
     joined = join_weather(daily, weather, day="day", how="left")
     return joined.select(
