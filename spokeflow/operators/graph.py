@@ -77,26 +77,39 @@ def pagerank(
     return ranks
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected components: each node gets the smallest id it can reach.
 
-    Min-label propagation over both edge directions; rounds until no label
-    changes.  Returns ``id, component``.
+    Alternates two steps until the edges stay as they are: every node links its
+    larger neighbours to the smallest node it knows, then its smaller ones.  The
+    edges end as one star per component, after about as many rounds as the
+    logarithm of the longest chain.  Returns ``id, component``.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct())
-    labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iter):
-        nbr = both.join(labels, both.src == labels.id).groupBy("dst").agg(F.min("label").alias("_m"))
-        nxt = labels.join(nbr, labels.id == nbr.dst, "left").select(
-            "id", F.least("label", F.coalesce("_m", "label")).alias("label")
+    known = materialize(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct()
+    )
+    state = _fingerprint(known)
+    while state[0]:
+        both = known.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            known.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
         )
-        nxt = materialize(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old"))
-        labels = nxt
-        if changed.isEmpty():
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.join(lowest, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        lowest = larger.groupBy("hi").agg(F.min("lo").alias("m"))
+        smaller = larger.join(lowest, "hi").where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        known = materialize(smaller.unionByName(lowest.select("hi", F.col("m").alias("lo"))).distinct())
+        before, state = state, _fingerprint(known)
+        if state == before:
             break
-    return labels.select("id", F.col("label").alias("component"))
+    return nodes.join(known, nodes.id == known.hi, "left").select("id", F.coalesce("lo", "id").alias("component"))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and two combined hashes of them, which tell whether a round changed any."""
+    h = F.xxhash64("hi", "lo")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.shiftright(h, 24))).first())
 
 
 def bfs_hops(nodes: DataFrame, edges: DataFrame, source: int, max_iter: int = 10_000) -> DataFrame:
