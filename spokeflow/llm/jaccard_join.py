@@ -246,6 +246,31 @@ def _verified(texts: DataFrame, pairs: DataFrame, owners: DataFrame, width: int,
     )
 
 
+def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, width: int = 5) -> DataFrame:
+    """``docs`` with one row of each group of similar documents: that of the smallest id.
+
+    Of several rows with this id one stays.  Rows with a null id, or without words, are
+    only removed if a similar document, or one of the same id and text, stays.
+    """
+    groups = materialize(jaccard_components(docs, id_col, text_col, percent, width))
+    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
+    again = groups.groupBy(F.col(id_col).alias("_again")).count().where("count > 1 and _again is not null").select("_again")
+    names = docs.columns
+    kept = docs.join(_stored(gone, "removed"), F.col(id_col) == F.col("_gone"), "left_anti")
+    repeated = _stored(again, "repeated")
+    once = kept.join(repeated, F.col(id_col) == F.col("_again"), "left_anti")
+    order = Window.partitionBy(id_col, text_col).orderBy(F.lit(1))
+    twice = kept.join(repeated, F.col(id_col) == F.col("_again"), "left_semi").withColumn("_row", F.row_number().over(order))
+    return once.unionByName(twice.where("_row = 1").select(names))
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table from a file: its size is known, so Spark broadcasts it only while it is small."""
+    path = output_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def documents_ngram_jaccard(spark: SparkSession, tables: str) -> DataFrame:
     """Components of all documents of a folder of tables, on five-word shingles and 0.75."""
     return jaccard_components(spark.read.parquet(f"{tables}/documents.parquet"))
