@@ -188,25 +188,30 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     shared_counts = spark.sparkContext.broadcast(counts)
     rows = texts.select("text").mapInArrow(_keys(width, percent, bound, shared_counts), "key long, salt int, split boolean, node long, n int, rest int")
-    of_list = Window.partitionBy("key", "salt")
-    lists = materialize(
-        rows.withColumns({"head": F.min("node").over(of_list), "last": F.max("node").over(of_list)})
-        .where("split or head < last")
-        .drop("last")
-        .distinct()
+    of_list, of_key = Window.partitionBy("key", "salt"), Window.partitionBy("key")
+    lists = _stored(
+        rows.withColumns({"least": F.min("node").over(of_list), "most": F.max("node").over(of_list)})
+        .where("split or least < most")
+        .drop("least", "most")
+        .distinct(),
+        "inverted-lists",
     )
-    heads = lists.where("split and node = head").withColumn("head", F.min("node").over(Window.partitionBy("key")))
-    sized = lists.select("key", F.col("node").alias("head"), F.col("n").alias("m"), F.col("rest").alias("left")).where("node = head")
-    first = (
-        lists.unionByName(heads).where("node != head").join(sized, ["key", "head"])
-        .where(_similar(F.least("rest", "left"), F.col("n"), F.col("m"), percent))
-        .select(F.col("head").alias("src"), F.col("node").alias("dst")).distinct()
+    # The text that a group was copied from shares most of its keys, an edited copy fewer: so it heads the lists.
+    shared = lists.groupBy("node").agg((F.count(F.lit(1)) / F.max("n")).alias("shared"))
+    member = F.struct("shared", "node", "n", "rest")
+    headed = lists.join(shared, "node").withColumn("head", F.max(member).over(of_list))
+    heads = headed.where("split and node = head.node").withColumn("head", F.max(member).over(of_key))
+    first = (  # near copies share many keys; who shares fewer is compared now only if this may be the first of them
+        headed.unionByName(heads).where("node != head.node")
+        .withColumn("may", _similar(F.least("rest", "head.rest"), F.col("n"), F.col("head.n"), percent))
+        .groupBy(F.col("head.node").alias("src"), F.col("node").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("n"), F.max("may").alias("may"))
+        .where(F.col("may") | (F.col("keys") * 3 * 100 > F.col("n") * (100 - percent))).select("src", "dst")
     )
     owners = profile.where("node is not null").groupBy("node").agg(F.min(F.xxhash64("id")).alias("h"))
     links = _verified(texts, first, owners, width, percent)
 
     found = connected_components(lists.select(F.col("node").alias("id")).distinct(), links)
-    of_key = Window.partitionBy("key")
     mixed = (
         lists.join(found, lists.node == found.id).select("key", "node", "n", "rest", "component")
         .withColumns({"least": F.min("component").over(of_key), "most": F.max("component").over(of_key)})
