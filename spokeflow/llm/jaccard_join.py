@@ -106,8 +106,12 @@ def paired_below(sizes: dict[int, int], list_length: float, percent: int) -> int
 
 
 def _keys(width: int, percent: int, bound: int, counts):
-    """The keys under which each set is looked up, with what remains of the set from there on."""
-    names = ["key", "salt", "split", "node", "n", "rest"]
+    """The keys under which each set is looked up, with what remains of the set from there on.
+
+    ``salt`` deals a list that is expected to be long over several tasks; others have -1.
+    ``common`` is how frequent the elements of the set's prefix are.
+    """
+    names = ["key", "salt", "node", "n", "rest", "common"]
 
     def run(batches):
         frequency = counts.value
@@ -122,16 +126,16 @@ def _keys(width: int, percent: int, bound: int, counts):
                     p, often = _prefix(n, percent), frequency[_counter(s)]
                     order = np.argsort(often, kind="stable")[: p + 1]
                     first, often = s[order], np.maximum(often[order] - usual, 0)
-                    node = _node(s)
+                    node, common = _node(s), int(1000 * np.log1p(often).mean())
                     if 100 * n > percent * bound:
-                        rows.append((first[:p], often[:p], np.full(p, node), np.full(p, n), n - np.arange(p)))
+                        rows.append((first[:p], often[:p], np.full(p, node), np.full(p, n), n - np.arange(p), np.full(p, common)))
                     if n <= bound and len(first) > 1:
                         i, j = np.triu_indices(len(first), 1)
-                        rows.append((mix(first[i] + mix(first[j])), np.minimum(often[i], often[j]), np.full(len(i), node), np.full(len(i), n), n - i))
+                        rows.append((mix(first[i] + mix(first[j])), np.minimum(often[i], often[j]), np.full(len(i), node), np.full(len(i), n), n - i, np.full(len(i), common)))
                 if rows:
-                    key, often, node, n, rest = map(np.concatenate, zip(*rows, strict=True))
+                    key, often, node, n, rest, common = map(np.concatenate, zip(*rows, strict=True))
                     split = 1 + often // LIST_ROWS
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), (node % split).astype(np.int32), split > 1, node, n.astype(np.int32), rest.astype(np.int32))], names=names)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key.view(np.int64), np.where(split > 1, node % split, -1).astype(np.int32), node, *(x.astype(np.int32) for x in (n, rest, common)))], names=names)
 
     return run
 
@@ -187,22 +191,20 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     bound = paired_below(sizes, float((excess**2).sum() / max(1, counts.sum())), percent)
 
     shared_counts = spark.sparkContext.broadcast(counts)
-    rows = texts.select("text").mapInArrow(_keys(width, percent, bound, shared_counts), "key long, salt int, split boolean, node long, n int, rest int")
-    of_list, of_key = Window.partitionBy("key", "salt"), Window.partitionBy("key")
+    rows = texts.select("text").mapInArrow(_keys(width, percent, bound, shared_counts), "key long, salt int, node long, n int, rest int, common int")
+    # The text that a group was copied from has only elements that others have too, an edited
+    # copy has some of its own: so the set with the most common prefix heads each list.
+    of_list, of_key, member = Window.partitionBy("key", "salt"), Window.partitionBy("key"), F.struct("common", "node", "n", "rest")
     lists = _stored(
-        rows.withColumns({"least": F.min("node").over(of_list), "most": F.max("node").over(of_list)})
-        .where("split or least < most")
-        .drop("least", "most")
+        rows.withColumns({"least": F.min("node").over(of_list), "most": F.max("node").over(of_list), "head": F.max(member).over(of_list)})
+        .where("salt >= 0 or least < most")
+        .select("key", "salt", "node", "n", "rest", "common", "head")
         .distinct(),
         "inverted-lists",
     )
-    # The text that a group was copied from shares most of its keys, an edited copy fewer: so it heads the lists.
-    shared = lists.groupBy("node").agg((F.count(F.lit(1)) / F.max("n")).alias("shared"))
-    member = F.struct("shared", "node", "n", "rest")
-    headed = lists.join(shared, "node").withColumn("head", F.max(member).over(of_list))
-    heads = headed.where("split and node = head.node").withColumn("head", F.max(member).over(of_key))
+    heads = lists.where("salt >= 0 and node = head.node").withColumn("head", F.max(member).over(of_key))
     first = (  # near copies share many keys; who shares fewer is compared now only if this may be the first of them
-        headed.unionByName(heads).where("node != head.node")
+        lists.unionByName(heads).where("node != head.node")
         .withColumn("may", _similar(F.least("rest", "head.rest"), F.col("n"), F.col("head.n"), percent))
         .groupBy(F.col("head.node").alias("src"), F.col("node").alias("dst"))
         .agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("n"), F.max("may").alias("may"))
@@ -211,9 +213,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     owners = profile.where("node is not null").groupBy("node").agg(F.min(F.xxhash64("id")).alias("h"))
     links = _verified(texts, first, owners, width, percent)
 
-    found = connected_components(lists.select(F.col("node").alias("id")).distinct(), links)
+    found = _stored(_components(links), "components")
     mixed = (
-        lists.join(found, lists.node == found.id).select("key", "node", "n", "rest", "component")
+        lists.join(found, "node", "left").select("key", "node", "n", "rest", F.coalesce("component", "node").alias("component"))
         .withColumns({"least": F.min("component").over(of_key), "most": F.max("component").over(of_key)})
         .where("least < most").drop("least", "most")
     )
@@ -224,16 +226,20 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     links = links.unionByName(_verified(texts, second, owners, width, percent))
 
-    nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    component = connected_components(nodes, links).withColumnRenamed("id", "node")
     rows = (
-        profile.where("slot is null").join(component, "node", "left")
+        profile.where("slot is null").join(_components(links), "node", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("group"))
     )
     groups = rows.where("group is not null").groupBy("group").agg(F.min(id_col).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
     return rows.join(groups.drop("rows"), "group", "left").select(id_col, "n_shingles", F.coalesce("first", id_col).alias("component_id"))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """``node, component`` of all nodes with links."""
+    nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    return connected_components(nodes, links).withColumnRenamed("id", "node")
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, owners: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs whose sets are similar, by the sets themselves."""
     pairs = materialize(pairs)
