@@ -112,20 +112,7 @@ def start_timestamp(c: Column | str, local: bool = False) -> Column:
     daylight-saving shift of the session zone can disturb.
     """
     norm = F.regexp_replace(_col(c), US_DATE_PREFIX_RE, "$3-$1-$2 ")
-    parts = F.split(norm, "[-: .]")
-    sec = F.coalesce(F.try_element_at(parts, F.lit(6)), F.lit("0"))
-    frac = F.coalesce(F.try_element_at(parts, F.lit(7)), F.lit(""))
-    secs = F.concat(sec, F.lit("."), F.rpad(F.substring(frac, 1, 6), 6, "0")).try_cast("decimal(8,6)")
-    make = F.try_make_timestamp_ntz if local else F.try_make_timestamp
-    ts = make(
-        F.try_element_at(parts, F.lit(1)).try_cast("int"),
-        F.try_element_at(parts, F.lit(2)).try_cast("int"),
-        F.try_element_at(parts, F.lit(3)).try_cast("int"),
-        F.try_element_at(parts, F.lit(4)).try_cast("int"),
-        F.try_element_at(parts, F.lit(5)).try_cast("int"),
-        secs,
-    )
-    return F.when(norm.rlike(ISO_TIMESTAMP_RE), ts)
+    return F.when(norm.rlike(ISO_TIMESTAMP_RE), norm.try_cast("timestamp_ntz" if local else "timestamp"))
 
 
 def norm_user_type(c: Column | str) -> Column:

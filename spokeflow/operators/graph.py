@@ -13,6 +13,8 @@ Node tables have a column ``id``; edge tables ``src``, ``dst``, ``weight``.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-11,
-    max_iter: int = 300,
     check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank; rank mass of nodes without out-edges is spread evenly.
@@ -54,7 +55,7 @@ def pagerank(
     transitions = materialize(moves.unionByName(keep).unionByName(dangling))
     ranks = materialize(nodes.select("id", F.lit(1.0 / n).alias("rank")))
     everything = Window.partitionBy()
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         inflow = ranks.join(transitions, ranks.id == transitions.src).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_p")).alias("_in")
         )
@@ -66,7 +67,7 @@ def pagerank(
                 + F.lit(damping) * (F.col("_in") + F.coalesce(mass, F.lit(0.0)) / F.lit(float(n)))
             ).alias("rank"),
         ).where(F.col("id").isNotNull())
-        if i % check_every == 0 or i == max_iter:
+        if i % check_every == 0:
             nxt = materialize(nxt)
             done = _max_abs_change(nxt, ranks, "rank") < tol
             ranks = nxt
@@ -112,11 +113,11 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.shiftright(h, 24))).first())
 
 
-def bfs_hops(nodes: DataFrame, edges: DataFrame, source: int, max_iter: int = 10_000) -> DataFrame:
+def bfs_hops(nodes: DataFrame, edges: DataFrame, source: int) -> DataFrame:
     """Fewest directed edges from ``source`` to every reachable node: ``id, hops``."""
     reached = materialize(nodes.where(F.col("id") == source).select("id", F.lit(0).alias("hops")))
     frontier = reached
-    for k in range(1, max_iter + 1):
+    for k in count(1):
         step = frontier.join(edges, frontier.id == edges.src).select(F.col("dst").alias("id")).distinct()
         new = materialize(step.join(reached, "id", "left_anti").withColumn("hops", F.lit(k)))
         if new.isEmpty():
@@ -126,15 +127,15 @@ def bfs_hops(nodes: DataFrame, edges: DataFrame, source: int, max_iter: int = 10
     return reached
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 10) -> DataFrame:
+def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """Weighted label propagation on the undirected graph: ``id, label``.
 
     In each round about half of the nodes (chosen by a hash of the id and
     the round) take the label with the largest total weight among their
     neighbours (ties: smaller label); the others keep theirs.  Updating a
     changing half stops the two-cycle swaps of fully synchronous updates.  Nodes without
-    neighbours keep their own label.  Stops after two quiet rounds in a row
-    or ``max_iter`` rounds.
+    neighbours keep their own label.  Ends after two quiet rounds in a
+    row; raises ``RuntimeError`` if there are none in ``max_iter`` rounds.
     """
     both = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
@@ -156,8 +157,8 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 10) ->
         labels = nxt
         quiet = quiet + 1 if changed.isEmpty() else 0
         if quiet >= 2:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still change after {max_iter} rounds")
 
 
 def affinity_edges(edges: DataFrame) -> DataFrame:
@@ -179,6 +180,6 @@ def affinity_edges(edges: DataFrame) -> DataFrame:
     da = deg.select("src", F.col("_deg").alias("_da"), "_total")
     db = deg.select(F.col("src").alias("dst"), F.col("_deg").alias("_db"))
     scored = w.join(da, "src").join(db, "dst").select(
-        "src", "dst", (F.col("w") * F.col("_total") / (F.col("_da") * F.col("_db"))).alias("weight")
+        "src", "dst", (F.col("w") / F.col("_da") * (F.col("_total") / F.col("_db"))).alias("weight")
     )
     return scored.where(F.col("weight") > 1.0)

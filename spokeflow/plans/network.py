@@ -97,7 +97,7 @@ def station_hop_distance(trips_df: DataFrame) -> DataFrame:
     )
 
 
-def station_communities(trips_df: DataFrame, max_iter: int = 10) -> DataFrame:
+def station_communities(trips_df: DataFrame, max_iter: int = 200) -> DataFrame:
     """Communities of stations that trade more trips with each other than their sizes predict.
 
     Weighted label propagation over affinity edges (observed over expected
@@ -130,23 +130,27 @@ def station_clusters(trips_df: DataFrame, k: int = 12, seed: int = 7) -> DataFra
     Features are the station's usual latitude and longitude (from the
     station catalog) and the logarithm of trips starting or ending there,
     standardized so that position and flow weigh alike.  Stations without
-    a known position are left out.
+    a known position have no zone.
     """
     cols = [f"{p}_station_{c}" for p in ("start", "end") for c in ("id", "name", "latitude", "longitude")]
     catalog = station_catalog(trips_df.select("src_file", "src_line", "start_time", *cols))
+    catalog = materialize(catalog)
+    unplaced = catalog.where(F.col("latitude").isNull()).select(
+        "station_id", F.lit(None).cast("int").alias("zone"), "latitude", "longitude", F.col("ends").cast("bigint").alias("trips")
+    )
     stations = catalog.where(F.col("latitude").isNotNull()).select(
         "station_id", "latitude", "longitude", F.log1p("ends").alias("log_trips"), "ends"
     )
     stations = materialize(stations)
     n = stations.count()
     if n == 0:
-        return stations.select("station_id", F.lit(0).alias("zone"), "latitude", "longitude", F.col("ends").alias("trips"))
+        return unplaced
     assembled = VectorAssembler(inputCols=["latitude", "longitude", "log_trips"], outputCol="_raw").transform(stations)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="zone").fit(scaled)
     return model.transform(scaled).select(
         "station_id", F.col("zone").cast("int").alias("zone"), "latitude", "longitude", F.col("ends").cast("bigint").alias("trips")
-    )
+    ).unionByName(unplaced)
 
 
 # --- runners -----------------------------------------------------------------

@@ -197,7 +197,7 @@ def weather_monthly_summary(weather: DataFrame) -> DataFrame:
     m = month_start("weather_date")
     agg = weather.groupBy(m.alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum((F.col("prcp") > 0).cast("long")).cast("bigint").alias("wet_days"),
+        F.count_if(F.col("prcp") > 0).alias("wet_days"),
         F.sum("prcp").alias("total_prcp"),
         F.sum("snow").alias("total_snow"),
         F.avg("tmax").alias("mean_tmax"),

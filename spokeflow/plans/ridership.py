@@ -180,21 +180,23 @@ def ridership_anomaly_days(trips_df: DataFrame, min_other_days: int = 3, thresho
     """
     days = zero_filled(trips_per_day(trips_df))
     g = days.withColumn("_m", month_start("day")).withColumn("_wd", F.dayofweek("day"))
+    g = g.withColumn("_wide", F.col("trips").cast("decimal(19,0)"))  # squares of billions of trips pass a bigint
     sums = g.groupBy("_m", "_wd").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("trips").alias("_s"),
-        F.sum(F.col("trips") * F.col("trips")).alias("_ss"),
+        F.sum(F.col("_wide") * F.col("_wide")).alias("_ss"),
     )
     x = F.col("trips")
     n = F.col("_n") - 1
     s = F.col("_s") - x
-    ss = F.col("_ss") - x * x
+    ss = F.col("_ss") - F.col("_wide") * F.col("_wide")
+    wide = s.cast("decimal(19,0)")
     j = g.join(sums, ["_m", "_wd"]).where(n >= min_other_days)
     j = j.select(
         "day",
         "trips",
         (s / n).alias("mean"),
-        F.sqrt(((n * ss - s * s) / (n * (n - 1))).cast("double")).alias("stddev"),
+        F.sqrt((n * ss - wide * wide).cast("double") / (n * (n - 1))).alias("stddev"),
     )
     j = j.where(F.col("stddev") > 0).withColumn("z", (F.col("trips") - F.col("mean")) / F.col("stddev"))
     return j.where(F.abs("z") > threshold).select("day", "trips", "mean", "stddev", "z")
