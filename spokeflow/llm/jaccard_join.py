@@ -211,7 +211,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .where(F.col("may") | (F.col("keys") * 3 * 100 > F.col("n") * (100 - percent))).select("src", "dst")
     )
     owners = profile.where("node is not null").groupBy("node").agg(F.min(F.xxhash64("id")).alias("h"))
-    links = _verified(texts, first, owners, width, percent)
+    links = _verified(texts, _sharing_enough(first, lists, percent, bound), owners, width, percent)
 
     found = _stored(_components(links), "components")
     mixed = (
@@ -224,7 +224,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _similar(F.least("a.rest", "b.rest"), F.col("a.n"), F.col("b.n"), percent))
         .select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct()
     )
-    links = links.unionByName(_verified(texts, second, owners, width, percent))
+    links = links.unionByName(_verified(texts, _sharing_enough(second, lists, percent, bound), owners, width, percent))
 
     rows = (
         profile.where("slot is null").join(_components(links), "node", "left")
@@ -234,6 +234,21 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return rows.join(groups.drop("rows"), "group", "left").select(id_col, "n_shingles", F.coalesce("first", id_col).alias("component_id"))
 
 
+def _sharing_enough(pairs: DataFrame, lists: DataFrame, percent: int, bound: int) -> DataFrame:
+    """Pairs that may be similar by the number of keys that they share.
+
+    In the common order, the prefix of one of the two ends first.  What both have up to there is
+    in both prefixes, so they share it as keys; beyond it lies only the rest of that set.  Small
+    sets, which are looked up by pairs of elements, all stay.
+    """
+    keys = lists.groupBy("node").agg(F.collect_set("key").alias("keys"), F.max("n").cast("long").alias("n"))
+    a, b = (keys.select(F.col("node").alias(c), F.col("keys").alias(f"{c}_keys"), F.col("n").alias(f"{c}_n")) for c in ("src", "dst"))
+    shared = F.size(F.array_intersect("src_keys", "dst_keys"))
+    rest = F.ceil(F.greatest("src_n", "dst_n") * percent / 100) - 1
+    small = F.least("src_n", "dst_n") * 100 <= percent * bound
+    return pairs.join(a, "src").join(b, "dst").where(small | _similar(shared + rest, F.col("src_n"), F.col("dst_n"), percent)).select("src", "dst")
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``node, component`` of all nodes with links."""
     nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
