@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from spokeflow.llm.tokens import TextEncoder, tokenizer_file
+from spokeflow.llm.tokens import shared_encoder, tokenizer_file
 from spokeflow.session import materialize
 
 #: Pieces that one task packs.
@@ -75,7 +75,7 @@ def best_fit(lengths: Iterable[int], length: int) -> Iterator[tuple[int, int]]:
 
 def _pieces(tokenizer: str, end_id: int, length: int, keep_ids: bool, id_type: pa.DataType):
     def run(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             rows: list[tuple] = []
             for name, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from spokeflow.llm.tokens import TextEncoder, tokenizer_file
+from spokeflow.llm.tokens import shared_encoder, tokenizer_file
 from spokeflow.session import output_path
 
 #: Bytes of bitmap for each entry of the rank directory.
@@ -104,7 +104,7 @@ class TokenCodes:
 
 def _segments(tokenizer: str, end_id: int, id_type: pa.DataType):
     def run(batches):
-        encoder, part, done = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, done = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         names: list = []
         tokens: list[np.ndarray] = []
 

@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -44,7 +45,7 @@ class TextEncoder:
     the older half is forgotten, and encoded again when it returns.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
@@ -58,3 +59,9 @@ class TextEncoder:
             if len(known) > self._most:
                 for chunk in [*islice(known, self._most // 2)]:
                     del known[chunk]
+
+
+@cache
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks that a worker process runs, so chunks stay known between them."""
+    return TextEncoder(path)
