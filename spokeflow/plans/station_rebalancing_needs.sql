@@ -9,5 +9,5 @@ f AS (
 agg AS (SELECT station_id, CAST(weekday AS INTEGER) AS weekday, CAST(hour AS INTEGER) AS hour, sum(d) AS dep, sum(r) AS arr FROM f GROUP BY 1, 2, 3),
 span AS (SELECT min(CAST(a AS DATE)) AS lo, max(CAST(a AS DATE)) AS hi FROM t WHERE a IS NOT NULL),
 weeks AS (SELECT CAST(dayofweek(d) + 1 AS INTEGER) AS weekday, count(*) AS occ FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS d FROM span) GROUP BY 1)
-SELECT a.station_id, a.weekday, a.hour, a.dep / w.occ AS avg_departures, a.arr / w.occ AS avg_arrivals, (a.dep - a.arr) / w.occ AS avg_net_outflow
-FROM agg a JOIN weeks w ON a.weekday = w.weekday
+SELECT a.station_id, a.weekday, a.hour, a.dep / coalesce(w.occ, 1) AS avg_departures, a.arr / coalesce(w.occ, 1) AS avg_arrivals, (a.dep - a.arr) / coalesce(w.occ, 1) AS avg_net_outflow
+FROM agg a LEFT JOIN weeks w ON a.weekday = w.weekday

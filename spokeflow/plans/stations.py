@@ -143,13 +143,16 @@ def station_daily_net_flow(trips_df: DataFrame) -> DataFrame:
 
 
 def hourly_departures_by_station(trips_df: DataFrame) -> DataFrame:
-    """Average departures per hour of day per start station, weekdays and weekends apart."""
+    """Average departures per hour of day per start station, weekdays and weekends apart.
+
+    The average is over all days with any trip, also those whose trips lack a station id.
+    """
     t = trips_df.select(start_timestamp("start_time").alias("ts"), read_int("start_station_id").alias("station_id"))
-    t = t.where(F.col("ts").isNotNull() & F.col("station_id").isNotNull())
+    t = t.where(F.col("ts").isNotNull())
     kind = F.when(F.dayofweek("ts").isin(1, 7), "weekend").otherwise("weekday")
     t = t.select("station_id", kind.alias("day_kind"), F.hour("ts").alias("hour"), F.to_date("ts").alias("day"))
     days = t.groupBy("day_kind").agg(F.count_distinct("day").alias("days"))
-    dep = t.groupBy("station_id", "day_kind", "hour").agg(F.count(F.lit(1)).alias("departures"))
+    dep = t.where(F.col("station_id").isNotNull()).groupBy("station_id", "day_kind", "hour").agg(F.count(F.lit(1)).alias("departures"))
     # ``days`` has one row per day kind (two rows), so broadcasting it is safe.
     j = dep.join(F.broadcast(days), "day_kind")
     return j.select(
@@ -345,8 +348,9 @@ def station_rebalancing_needs(trips_df: DataFrame) -> DataFrame:
         .groupBy(F.dayofweek("day").alias("weekday"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    j = flows.join(weeks, "weekday")
-    n = F.col("occurrences")
+    # Rides of a span under a week may end on a weekday after it, which then occurs once.
+    j = flows.join(weeks, "weekday", "left")
+    n = F.coalesce("occurrences", F.lit(1))
     return j.select(
         "station_id",
         "weekday",

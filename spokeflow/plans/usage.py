@@ -33,12 +33,14 @@ def route_frequency(ride_lines: DataFrame) -> DataFrame:
         marker_to_null("start_station_name").alias("start_station_name"),
         marker_to_null("end_station_name").alias("end_station_name"),
     ).where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+    # Counting by id and name first leaves few rows for the smallest name, which needs a sort.
+    named = rides.groupBy(*rides.columns).agg(F.count(F.lit(1)).alias("lines"))
     return (
-        rides.groupBy("start_station_id", "end_station_id")
+        named.groupBy("start_station_id", "end_station_id")
         .agg(
             F.min("start_station_name").alias("start_station_name"),
             F.min("end_station_name").alias("end_station_name"),
-            F.count(F.lit(1)).alias("station_frequency"),
+            F.sum("lines").alias("station_frequency"),
         )
         .select("start_station_id", "start_station_name", "end_station_id", "end_station_name", "station_frequency")
         .orderBy("station_frequency", "start_station_id", "end_station_id")
