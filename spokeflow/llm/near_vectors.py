@@ -3,8 +3,10 @@
 A first neighbour graph comes from several random orders in which similar vectors
 tend to stand close together; each vector is compared with those around it.  Then
 neighbours of a common neighbour are compared, round after round, until the graph hardly
-changes.  A group of near copies fills the lists of its members.  Such lists are
-enlarged to the whole group at the end, when the links of each member are counted.
+changes.  A group of near copies fills the lists of its members, which then lack the links
+that lead to other groups.  So large groups that stand close together are compared whole,
+and joined if any of their members link.  At the end the links of each member are counted
+in its whole group.
 The counts of some vectors are compared with a search of all rows; while too
 few links were found, more orders are added.
 
@@ -89,7 +91,35 @@ def _ordered(nodes: DataFrame, count: int, orders: int, seed: int) -> DataFrame:
     return nodes.select("node", "unit").mapInArrow(run, "order long, size long, place long, along double, node long, unit binary")
 
 
-def _compare_close(threshold: float):
+def _edges_both_ways(threshold: float):
+    def find(nodes: np.ndarray, others: np.ndarray, similar: np.ndarray):
+        found = _edges(nodes, others, similar, threshold)
+        yield found
+        yield pa.RecordBatch.from_arrays([found.column("dst"), found.column("src"), found.column("similarity")], names=["src", "dst", "similarity"])
+
+    return find
+
+
+def _close_groups(threshold: float):
+    """Pairs of groups with similar members, and whether those link."""
+
+    def find(groups: np.ndarray, others: np.ndarray, similar: np.ndarray):
+        rows, columns = np.nonzero((similar >= FLOOR) & (groups[:, None] != others[None, :]))
+        a, b = groups[rows], others[columns]
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), similar[rows, columns] >= threshold], axis=1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], names=["a", "b", "linked"])
+
+    return find
+
+
+def _compare_close(nodes: DataFrame, count: int, seed: int, threshold: float, find, schema: str) -> DataFrame:
+    """What ``find`` gives for nodes that stand close together in one of several orders.
+
+    There are enough orders for 98 % of the pairs at the threshold to meet in one.
+    """
+    together = (1 - math.acos(threshold) / math.pi) ** math.ceil(math.log2(max(2, count / BLOCK)))  # on one side of all planes
+    orders = max(2, math.ceil(math.log(0.02) / math.log(1 - together)))
+
     def run(batches):
         held = None
         for batch in batches:
@@ -102,12 +132,11 @@ def _compare_close(threshold: float):
                     others, y = nodes, x
                     if held and held[1].shape[1] == x.shape[1]:
                         others, y = np.concatenate([held[0], nodes]), np.concatenate([held[1], x])
-                    found = _edges(nodes, others, x @ y.T, threshold)
-                    yield found
-                    yield pa.RecordBatch.from_arrays([found.column("dst"), found.column("src"), found.column("similarity")], names=["src", "dst", "similarity"])
+                    yield from find(nodes, others, x @ y.T)
                     held = nodes, x
 
-    return run
+    close = _ordered(nodes, count, orders, seed).repartitionByRange("order", "size", "place", "along").sortWithinPartitions("order", "size", "place", "along")
+    return close.select("node", "unit").mapInArrow(run, schema)
 
 
 def _best(edges: DataFrame, threshold: float) -> DataFrame:
@@ -138,6 +167,34 @@ def _refined(edges: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
             return edges
 
 
+def _joined(nodes: DataFrame, groups: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """``groups``, with those made one that a link leads across.
+
+    Only between groups with more members than a list holds can a found link be in no list.
+    """
+    large = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(f"size > {NEIGHBOURS}")
+    large = materialize(large.select("component", F.ceil(F.col("size") / GROUP_BLOCK).alias("blocks")))
+    members = materialize(groups.join(large, "component").join(nodes, "node").select("component", "blocks", "node", "unit"))
+    grouped = members.select(F.col("component").alias("node"), "unit")
+    close = _compare_close(grouped, members.count(), seed, threshold, _close_groups(threshold), "a long, b long, linked long")
+    close = materialize(close.groupBy("a", "b").agg(F.max("linked").alias("linked")))
+
+    blocks = [large.select(F.col("component").alias(k), F.col("blocks").alias(f"blocks_{k}")) for k in "ab"]
+    pairs = close.where("linked = 0").join(blocks[0], "a").join(blocks[1], "b")
+    sides = pairs.select("a", "b", F.col("a").alias("component"), F.col("blocks_b").alias("others")).union(pairs.select("a", "b", "b", "blocks_a"))
+    dealt = members.join(sides, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1))).withColumn("first", F.col("component") == F.col("a"))
+    dealt = dealt.select("a", "b", F.when(F.col("first"), F.col("own")).otherwise(F.col("other")).alias("i"), F.when(F.col("first"), F.col("other")).otherwise(F.col("own")).alias("j"), "first", "unit")
+
+    def compare(table: pa.Table) -> pa.Table:
+        x, first = _matrix(table["unit"], len(table["unit"][0].as_py())), table["first"].to_numpy()
+        return table.select(["a", "b"]).slice(0, int((x[first] @ x[~first].T >= threshold).any()))
+
+    links = close.where("linked = 1").select("a", "b").union(dealt.groupBy("a", "b", "i", "j").applyInArrow(compare, "a long, b long"))
+    whole = connected_components(large.select(F.col("component").alias("id")), links.toDF("src", "dst")).toDF("component", "whole")
+    return groups.join(whole, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+
+
 def _count_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``node, links``: the vectors of its group that each node links with, itself and copies included.
 
@@ -206,18 +263,18 @@ def near_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     nodes = nodes.withColumn("vector", F.transform("vector", lambda x: x / length))
     count = nodes.count()
-    together = (1 - math.acos(threshold) / math.pi) ** math.ceil(math.log2(max(2, count / BLOCK)))  # on one side of all planes
-    orders = max(2, math.ceil(math.log(0.02) / math.log(1 - together)))
 
-    edges, recall, seed = None, 0.0, 0
+    edges, groups, recall, seed = None, None, 0.0, 0
     while recall < RECALL:
-        close = _ordered(nodes, count, orders, seed).repartitionByRange("order", "size", "place", "along").sortWithinPartitions("order", "size", "place", "along")
-        found = close.select("node", "unit").mapInArrow(_compare_close(threshold), _EDGE)
+        found = _compare_close(nodes, count, seed, threshold, _edges_both_ways(threshold), _EDGE)
         edges = materialize(_best(found if edges is None else edges.unionByName(found), threshold))
         edges = _refined(edges, nodes, threshold)
-        linked = edges.where(F.col("similarity") >= threshold)
+        linked = edges.where(F.col("similarity") >= threshold).select("src", "dst")
+        if groups is not None:
+            linked = linked.union(groups.select("node", "component"))
         members = linked.select(F.col("src").alias("id")).union(linked.select("dst")).distinct()
         groups = materialize(connected_components(members, linked).withColumnRenamed("id", "node"))
+        groups = materialize(_joined(nodes, groups, threshold, seed))
         links = materialize(_count_links(nodes, groups, threshold))
         recall, seed = _recall(nodes, links, threshold), seed + 1
 

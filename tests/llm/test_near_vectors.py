@@ -38,3 +38,20 @@ def test_equals_brute_force(spark, monkeypatch):
     vectors = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, node int")
     assert sorted(map(tuple, near_copies(vectors).collect())) == brute_force(rows)
     assert near_copies(vectors.limit(0)).collect() == []
+
+
+def test_few_links_join_dense_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "GROUP_BLOCK", 100)
+    r = np.random.default_rng(5)
+    rows = []
+    for _ in range(4):
+        a, b = np.linalg.qr(r.normal(size=(24, 2)))[0].T
+        for angle in (0, 0.42):
+            rows += [(np.cos(angle) * a + np.sin(angle) * b + r.normal(size=24) * 0.03).tolist() for _ in range(300)]
+    rows = [*enumerate(rows)]
+    units = np.array([v for _, v in rows])
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    across = [int((units[k : k + 300] @ units[k + 300 : k + 600].T >= 0.95).sum()) for k in range(0, 2400, 600)]
+    assert all(0 < n < 100 for n in across), across
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, near_copies(vectors).collect())) == brute_force(rows)
