@@ -1,7 +1,9 @@
 """Main text of web pages, by a consensus of each host's pages on where it stands.
 
-Each page scores its containers by the text they hold outside of links, and votes
-for the path of the best one: tags and classes from the root, without numbers.  The
+Each page scores its containers by the text they hold outside of links.  From the best
+one it moves up to those around it that add more text than links, so that headings, leads
+and paragraphs beside it belong to the article, and votes for the path of the last:
+tags and classes from the root, without numbers.  The
 votes are added up for each host in Spark.  Then every page is read again, and the
 text is taken from the containers on the path that won on its host; a page without
 that path uses its own best container.
@@ -80,17 +82,24 @@ class Page:
         self.chrome.append(self.chrome[parent] or tag in CHROME or tag not in ("html", "body") and not CHROME_NAMES.isdisjoint(names))
 
     def best_path(self) -> tuple[str, float]:
-        """Path of the container with the most text, and that amount."""
-        score = [0.0] * len(self.parents)
+        """Path of the container of the main text, and the score of the best one in it."""
+        plain, links = [0] * len(self.parents), [0] * len(self.parents)
         for node, link, text in self.pieces:
-            if not link and not self.chrome[node]:
-                score[node] += len(text) - text.count(" ")
+            if not self.chrome[node] and not text.isspace():
+                (links if link else plain)[node] += len(text) - text.count(" ")
+        score = [float(n) for n in plain]
         for node in range(len(score) - 1, 0, -1):
             if self.paths[node].rpartition("/")[2].split(".")[0] in ("article", "main"):
                 score[node] *= 2
             score[self.parents[node]] += 0.6 * score[node]
-        best = max(range(len(score)), key=score.__getitem__)
-        return self.paths[best], score[best]
+            plain[self.parents[node]] += plain[node]
+            links[self.parents[node]] += links[node]
+        best = whole = above = max(range(len(score)), key=score.__getitem__)
+        while above:
+            above = self.parents[above]
+            if plain[above] - plain[whole] > links[above] - links[whole]:
+                whole = above
+        return self.paths[whole], score[best]
 
     def text(self, path: str | None) -> str:
         """Text of the containers on a path, or of the page's own best one."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.llm import url_filter
-from spokeflow.llm.html_text import extract_text
+from spokeflow.llm.html_text import Page, extract_text
 from spokeflow.llm.url_filter import judge_urls
 from spokeflow.llm.warc import page_record, read_archives, read_records, write_archives
 from spokeflow.session import output_path
@@ -34,6 +34,20 @@ def test_main_text(spark):
     assert extract_text(pages.limit(0)).collect() == []
 
 
+def test_main_text_has_all_parts_of_the_article():
+    lead, body, menu = "Lead. " * 40, "Body. " * 200, "<div class=links>" + "<a href='/x'>Elsewhere</a> " * 20 + "</div>"
+    whole = " ".join(f"Heading {lead}{body}".split())
+    for story in (
+        f"<div class=story><h1>Heading</h1>\n<div class=lead>{lead}</div>\n<div class=body>{body}</div></div>",
+        f"<div class=story><h1>Heading</h1><div class=lead>{lead}</div><div class=outer><div class=body>{body}</div></div></div>",
+        f"<div class=story><h1>Heading</h1><p>{lead}</p><ul><li>{body}</ul></div>",
+        f"<div class=title><h1>Heading</h1></div><div class=story><p>{lead}</p><blockquote>{body}</blockquote></div>",
+    ):
+        assert Page(f"<html><body>\n<nav>Home</nav>\n{story}\n</body></html>").text(None) == whole
+        assert Page(f"<nav>Home</nav>{story}").text(None) == whole
+    assert Page(f"<html><body>{menu}<div class=story><h1>Heading</h1><div>{lead}</div><div>{body}</div></div>Us</body></html>").text(None) == whole
+
+
 def test_archives_round_trip(spark):
     same = "ä" * 60
     rows = [*made_up_pages(), (20, "http://x/ y\n", same), (12, "http://y", same), (12, "http://y", same), (None, None, same), (30, None, "short"), (31, None, "short"), (40, None, "z" * 17_000_000)]
