@@ -36,18 +36,23 @@ CONTAINERS = frozenset("html body main article section div td table tbody tr cen
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of the main text.
 CHROME = frozenset("nav header footer aside form menu dialog head button select".split())
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+#: First words of a class, id or role that mark menus, notices, adverts and the like.
 CHROME_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header masthead menu modal nav navbar"
-    " navigation newsletter notice notices pagination popup promo promotion related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies footer header masthead menu modal nav navbar"
+    " navigation newsletter notice notices pagination popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that mark comments, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+#: The first word of a name after one for a place; the header of an article holds its heading.
+_FIRST_WORD = re.compile(r"[^a-z]*(?:(?:site|main|top|bottom|left|right|(?:page|post|article)(?![^a-z]+header))[^a-z]+)?([a-z]+)")
 
 
 class Page:
     """The containers of a page, and its text in pieces, each with its container."""
 
     def __init__(self, source: str):
-        self.parents, self.paths, self.chrome = [-1], [""], [False]
+        self.parents, self.paths = [-1], [""]
+        self.chrome, self.wrappers = [False], [False]  #: not main text; chrome only if it holds less than the rest
         self.pieces: list[tuple[int, bool, str]] = []  #: container, whether in a link, text
         open_tags, open_nodes, link, at = [""], [0], False, 0
         for m in _TOKEN.finditer(source):
@@ -72,14 +77,29 @@ class Page:
                 open_nodes.append(len(self.parents) - 1)
                 link = False
         self.pieces.append((open_nodes[-1], link, source[at:]))
+        if True in self.wrappers:
+            self._judge_wrappers()
 
     def _open(self, tag: str, attributes: str, parent: int) -> None:
-        names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())} if attributes else ()
+        names = {w[1] for m in _NAMES.finditer(attributes) for n in m[1].strip("\"'").lower().split() if (w := _FIRST_WORD.match(n))} if attributes else ()
         found = _CLASS.search(attributes) if attributes else None
         classes = sorted({re.sub(r"\d+", "#", c) for c in found[1].strip("\"'").lower().split()}) if found else []
         self.parents.append(parent)
         self.paths.append(f"{self.paths[parent]}/{'.'.join([tag, *classes])}")
-        self.chrome.append(self.chrome[parent] or tag in CHROME or tag not in ("html", "body") and not CHROME_NAMES.isdisjoint(names))
+        named = tag not in ("html", "body")
+        self.chrome.append(self.chrome[parent] or tag in CHROME and tag != "form" or named and not COMMENT_NAMES.isdisjoint(names))
+        self.wrappers.append(tag == "form" or named and not CHROME_NAMES.isdisjoint(names))
+
+    def _judge_wrappers(self) -> None:
+        """An element that holds most of the text outside links is no menu or notice, whatever its name."""
+        held = [0] * len(self.parents)
+        for node, link, text in self.pieces:
+            if not link and not self.chrome[node] and not text.isspace():
+                held[node] += len(text) - text.count(" ")
+        for node in range(len(held) - 1, 0, -1):
+            held[self.parents[node]] += held[node]
+        for node in range(1, len(held)):
+            self.chrome[node] |= self.chrome[self.parents[node]] or self.wrappers[node] and 2 * held[node] <= held[0]
 
     def best_path(self) -> tuple[str, float]:
         """Path of the container of the main text, and the score of the best one in it."""

@@ -48,6 +48,16 @@ def test_main_text_has_all_parts_of_the_article():
     assert Page(f"<html><body>{menu}<div class=story><h1>Heading</h1><div>{lead}</div><div>{body}</div></div>Us</body></html>").text(None) == whole
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    text = " ".join(["Words of the article."] * 30)
+    more = "<div class='sidebar-left'>Aside</div><div class='site-footer'>Us</div><div id='cookie-note'>We bake</div>"
+    for tag in ("div class='content has-sidebar'", "div id='page' class='no-banner'", "article class='post category-social'", "div class=widget", "div class='footer-visible'", "form id=all"):
+        for inner in (f"<p>{text}</p>{more}", f"<div class='post-header'>Words of the article.</div><div>{text[22:]}</div>{more}"):
+            assert Page(f"<html><body><{tag}>{inner}</{tag.split()[0]}></body></html>").text(None) == text
+    posts = "".join(f"<article class='post category-social'>{text}</article>" for _ in range(3))
+    assert Page(f"<html><body>{posts}<div class='post-comments'>{text * 9}</div></body></html>").text(None) == " ".join([text] * 3)
+
+
 def test_archives_round_trip(spark):
     same = "ä" * 60
     rows = [*made_up_pages(), (20, "http://x/ y\n", same), (12, "http://y", same), (12, "http://y", same), (None, None, same), (30, None, "short"), (31, None, "short"), (40, None, "z" * 17_000_000)]
