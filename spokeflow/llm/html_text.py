@@ -87,7 +87,8 @@ class Page:
         self.parents.append(parent)
         self.paths.append(f"{self.paths[parent]}/{'.'.join([tag, *classes])}")
         named = tag not in ("html", "body")
-        self.chrome.append(self.chrome[parent] or tag in CHROME and tag != "form" or named and not COMMENT_NAMES.isdisjoint(names))
+        heading = tag == "header" and "/article" in self.paths[parent]
+        self.chrome.append(self.chrome[parent] or tag in CHROME and tag != "form" and not heading or named and not COMMENT_NAMES.isdisjoint(names))
         self.wrappers.append(tag == "form" or named and not CHROME_NAMES.isdisjoint(names))
 
     def _judge_wrappers(self) -> None:

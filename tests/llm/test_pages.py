@@ -41,6 +41,7 @@ def test_main_text_has_all_parts_of_the_article():
         f"<div class=story><h1>Heading</h1>\n<div class=lead>{lead}</div>\n<div class=body>{body}</div></div>",
         f"<div class=story><h1>Heading</h1><div class=lead>{lead}</div><div class=outer><div class=body>{body}</div></div></div>",
         f"<div class=story><h1>Heading</h1><p>{lead}</p><ul><li>{body}</ul></div>",
+        f"<article><header><h1>Heading</h1></header><p>{lead}</p><div>{body}</div></article>",
         f"<div class=title><h1>Heading</h1></div><div class=story><p>{lead}</p><blockquote>{body}</blockquote></div>",
     ):
         assert Page(f"<html><body>\n<nav>Home</nav>\n{story}\n</body></html>").text(None) == whole
