@@ -32,8 +32,8 @@ class NearestEntries:
 
     def __init__(self, entries: np.ndarray):
         self._entries = entries
-        # Cells about as wide as entries stand apart in one dimension.
-        spread = np.ptp(entries, axis=0).mean() / 2 if len(entries) > 1 else 1
+        # A few cells across the codebook in each dimension: fine enough to rule most entries out.
+        spread = np.ptp(entries, axis=0).mean() / 4 if len(entries) > 1 else 1
         self._shift = max(0, int(np.log2(max(1, spread))))
         self._known: dict[bytes, np.ndarray] = {}
 
