@@ -25,8 +25,7 @@ from spokeflow.functions.parsing import (
 from spokeflow.operators.cleaning import all_present, latest_per_key
 from spokeflow.plans.trips import is_complete_trip, keyed_weather, typed_trips
 from spokeflow.schemas import TRIP_FIELDS, WEATHER_FIELDS
-from spokeflow.session import materialize, output_path
-from spokeflow.sources.sinks import write_table
+from spokeflow.sources.stored import StoredTable
 from spokeflow.sources.tables import read_ride_lines, read_weather_lines
 
 LATE_AFTER_DAYS = 35
@@ -231,18 +230,18 @@ def birth_year_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_line_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checks every line once, writes accepted lines typed and rejected lines with their reason."""
-    checked = materialize(trip_line_quarantine(read_ride_lines(spark, tables_dir)))
-    accepted = typed_trips(checked.where(F.col("reason").isNull()))
-    write_table(accepted, output_path(spark, "trips_accepted"))
-    write_table(checked.where(F.col("reason").isNotNull()), output_path(spark, "trips_quarantined"))
-    return checked.select("src_file", "src_line", "reason")
+    """Replace the typed trip table by the accepted lines and the quarantine table by the others."""
+    checked = trip_line_quarantine(read_ride_lines(spark, tables_dir))
+    accepted = StoredTable(spark, "trips").replace(typed_trips(checked.where(F.col("reason").isNull())))
+    rejected = StoredTable(spark, "trip_quarantine").replace(checked.where(F.col("reason").isNotNull()))
+    accepted = accepted.select("src_file", "src_line", F.lit(None).cast("string").alias("reason"))
+    return accepted.unionByName(rejected.select("src_file", "src_line", "reason"))
 
 
 def weather_line_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checks every weather line and writes rejected lines with their reason."""
-    checked = materialize(weather_line_quarantine(read_weather_lines(spark, tables_dir)))
-    write_table(checked.where(F.col("reason").isNotNull()), output_path(spark, "weather_quarantined"))
+    """Check every weather line and replace the quarantine table by the rejected ones."""
+    checked = weather_line_quarantine(read_weather_lines(spark, tables_dir))
+    StoredTable(spark, "weather_quarantine").replace(checked.where(F.col("reason").isNotNull()))
     return checked.select("src_file", "src_line", "reason")
 
 

@@ -24,8 +24,7 @@ from spokeflow.functions.parsing import (
 )
 from spokeflow.operators.quantiles import exact_percentiles
 from spokeflow.plans.trips import trips
-from spokeflow.session import output_path
-from spokeflow.sources.sinks import store_table
+from spokeflow.sources.stored import StoredTable
 from spokeflow.sources.tables import read_ride_lines
 
 
@@ -405,10 +404,10 @@ def commute_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds the station table, writes it to the shared folder and returns it as stored."""
+    """Replace the station table and return it as stored."""
     cols = [f"{p}_station_{c}" for p in ("start", "end") for c in ("id", "name", "latitude", "longitude")]
     catalog = station_catalog(_trips(spark, tables_dir, "start_time", *cols))
-    return store_table(catalog, output_path(spark, "station_catalog"))
+    return StoredTable(spark, "station_catalog").replace(catalog)
 
 
 def station_name_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

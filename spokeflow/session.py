@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+TABLES_CONF = "spark.spokeflow.tables"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,6 +37,14 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/spokeflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def tables_folder(spark: SparkSession) -> str:
+    """Where named tables live from run to run.
+
+    The setting ``spark.spokeflow.tables``, or a folder in the shared folder if it is unset.
+    """
+    return (spark.conf.get(TABLES_CONF, None) or f"{shared_dir(spark)}/spokeflow/tables").rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

@@ -36,5 +36,5 @@ def test_line_deduplication_is_a_hash_aggregate(spark, small_dir):
 
 def test_hub_heavy_counts_aggregate_before_the_shuffle(spark, small_dir):
     plan = REPORTS["route_frequency"](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    before_shuffle = plan.split("Exchange hashpartitioning")[1]
+    before_shuffle = plan.split("Exchange hashpartitioning")[-1]  # below the first shuffle to run
     assert "partial_count" in before_shuffle

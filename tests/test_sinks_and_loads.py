@@ -7,20 +7,13 @@ import tempfile
 
 import pytest
 
-from pyspark.sql import types as T
-
+from spokeflow.catalog import REPORTS
 from spokeflow.plans.ingest import append_files, load_keyed_incrementally
 from spokeflow.plans.keyed import RENTAL_SCHEMA, rentals_with_weather
 from spokeflow.plans.trips import keyed_trips, keyed_weather
-from spokeflow.sources.sinks import (
-    append_table,
-    create_table,
-    drop_tables,
-    read_report,
-    store_table,
-    scan_table,
-    write_report,
-)
+from spokeflow.session import TABLES_CONF
+from spokeflow.sources.sinks import read_report, write_report
+from spokeflow.sources.stored import StoredTable
 from spokeflow.sources.tables import read_ride_lines, read_weather_lines
 
 
@@ -40,33 +33,79 @@ def test_report_round_trip_with_header(spark, small_dir):
         assert f.readline().rstrip("\n").split("\t")[:2] == ["bike_id", "user_type"]
 
 
-def test_store_table_writes_new_tables_only(spark):
-    path = os.path.join(_new_dir(), "t")
-    assert store_table(spark.range(5), path).count() == 5
-    with pytest.raises(Exception, match="already exists"):
-        store_table(spark.range(3), path)
-    assert spark.read.parquet(path).count() == 5
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_stored_table_is_created_extended_kept_replaced_and_dropped(spark):
+    table = StoredTable(spark, "t", _new_dir())
+    assert not table.exists()
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.replace(spark.range(0))
+    assert table.exists() and table.read().collect() == []
+    first, second = table.add(spark.range(2)), table.add(spark.range(2))
+    assert _rows(StoredTable(spark, "t", os.path.dirname(table.path)).read()) == [(0,), (0,), (1,), (1,)]
+    assert _rows(table.read_writes([second])) == [(0,), (1,)] and first != second
+    assert _rows(table.replace(spark.range(7, 9))) == [(7,), (8,)] == _rows(table.read())
+    table.drop()
+    table.drop()
+    assert not table.exists()
+    assert _rows(table.replace(spark.range(1))) == [(0,)] == _rows(table.read())
+
+
+def test_a_load_that_stopped_halfway_is_never_read(spark):
+    table = StoredTable(spark, "t", _new_dir())
+    table.replace(spark.range(3))
+    spark.range(9).write.parquet(f"{table.path}/load=000002-dead/write=000001-dead")
+    os.remove(f"{table.path}/load=000002-dead/write=000001-dead/_SUCCESS")
+    assert table.read().count() == 3
+    assert table.replace(spark.range(4)).count() == 4 == table.read().count()
 
 
-def test_catalog_tables_create_append_keep_and_drop(spark):
-    schema = T.StructType([T.StructField("id", T.LongType())])
-    name = "spokeflow_sink_test"
-    drop_tables(spark, name)
-    create_table(spark, name, schema)
-    append_table(spark.range(2), name)
-    append_table(spark.range(2), name)
-    create_table(spark, name, schema, if_exists="keep")
-    assert scan_table(spark, name).count() == 4
-    create_table(spark, name, schema, if_exists="replace")
-    assert scan_table(spark, name, ["id"]).count() == 0
-    drop_tables(spark, name)
-    assert not spark.catalog.tableExists(name)
+def test_only_changed_partitions_are_written_again(spark):
+    table = StoredTable(spark, "t", _new_dir())
+    day = "date_add(date'2015-01-01', cast(id * 31 as int)) as month"
+    table.replace(spark.range(3).selectExpr("id", day), "month")
+    where = table.add(spark.range(1, 2).selectExpr("id", day, ).selectExpr("id + 100 as id", "month"), "month")
+    assert [n for n in os.listdir(where) if "=" in n] == ["month=2015-02-01"]
+    assert sorted(r.id for r in table.read().collect()) == [0, 2, 101]
+    assert dict(table.read().dtypes) == {"id": "bigint", "month": "date"}
 
 
-def test_per_file_appends_keep_every_line(spark, small_dir):
+def test_per_file_appends_keep_every_line_and_the_table(spark, small_dir):
     lines = read_ride_lines(spark, small_dir)
-    table = append_files(lines, os.path.join(_new_dir(), "trips"))
-    assert table.count() == lines.count()
+    table = StoredTable(spark, "trips", _new_dir())
+    for runs in (1, 2):
+        assert append_files(lines, table).count() == lines.count()
+        assert table.read().count() == runs * lines.count()
+
+
+@pytest.mark.parametrize("name", ["keyed_trips_load", "keyed_weather_load", "ride_store_upsert", "trips_csv_ingest", "weather_csv_ingest", "trip_line_quarantine", "trip_weather_enrichment", "station_catalog"])
+def test_a_second_load_replaces_the_table(spark, small_dir, odd_dir, name):
+    stored = {"keyed_trips_load": "keyed_trips", "keyed_weather_load": "keyed_weather", "ride_store_upsert": "ride_store", "trip_weather_enrichment": "trip_weather", "station_catalog": "station_catalog", "weather_csv_ingest": "weather"}.get(name, "trips")
+    spark.conf.set(TABLES_CONF, _new_dir())
+    try:
+        first = REPORTS[name](spark, small_dir)
+        kept = _rows(first)
+        second = REPORTS[name](spark, odd_dir)
+        count = second.where("reason is null").count() if "reason" in second.columns else second.count()
+        assert StoredTable(spark, stored).read().count() == count
+        assert _rows(first) == kept  # readers of the earlier table are not disturbed
+    finally:
+        spark.conf.unset(TABLES_CONF)
+
+
+def test_incremental_job_skips_finished_files_on_restart(spark, small_dir):
+    folder = _new_dir()
+    spark.conf.set(TABLES_CONF, folder)
+    try:
+        first = _rows(REPORTS["keyed_trips_incremental"](spark, small_dir))
+        written = sorted(os.walk(folder))
+        assert _rows(REPORTS["keyed_trips_incremental"](spark, small_dir)) == first
+        assert sorted(os.walk(folder)) == written
+    finally:
+        spark.conf.unset(TABLES_CONF)
 
 
 def test_incremental_load_resumes_after_a_stop(spark, small_dir):
