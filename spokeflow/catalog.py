@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.plans import bikes, ingest, keyed, models, network, precipitation, quality, ridership, sketches, stations, usage
+from spokeflow.plans import bikes, ingest, keyed, models, network, precipitation, quality, ridership, runs, sketches, stations, stock, usage
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "age_precipitation": precipitation.age_precipitation_job,
@@ -60,12 +60,19 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_coordinate_conflicts": stations.station_coordinate_conflicts_job,
     "route_distance_speed": stations.route_distance_speed_job,
     "station_rebalancing_needs": stations.station_rebalancing_needs_job,
+    "rebalancing_haul_plan": stations.rebalancing_haul_plan_job,
     "bike_daily_usage": bikes.bike_daily_usage_job,
     "bike_relocation_gaps": bikes.bike_relocation_gaps_job,
     "bike_lifetime_summary": bikes.bike_lifetime_summary_job,
     "dormant_bikes": bikes.dormant_bikes_job,
     "implausible_trip_report": bikes.implausible_trip_report_job,
     "trip_duration_percentiles": bikes.trip_duration_percentiles_job,
+    "store_load_diff": keyed.store_load_diff_job,
+    "peak_rides_under_way": stock.peak_rides_under_way_job,
+    "bike_double_bookings": stock.bike_double_bookings_job,
+    "station_stock_needs": stock.station_stock_needs_job,
+    "station_overnight_bikes": stock.station_overnight_bikes_job,
+    "station_outage_spans": stock.station_outage_spans_job,
     "file_load_audit": quality.file_load_audit_job,
     "late_arrival_report": quality.late_arrival_report_job,
     "duplicate_line_report": quality.duplicate_line_report_job,
@@ -80,6 +87,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trip_table_append": ingest.trip_table_append_job,
     "keyed_trips_incremental": ingest.keyed_trips_incremental_job,
     "trip_weather_enrichment": ingest.trip_weather_enrichment_job,
+    "stored_table_reports": runs.stored_table_reports_job,
+    "weather_revision_backfill": runs.weather_revision_backfill_job,
     "approx_distinct_bikes_per_day": sketches.approx_distinct_bikes_per_day_job,
     "approx_duration_quantiles": sketches.approx_duration_quantiles_job,
     "approx_heavy_routes": sketches.approx_heavy_routes_job,

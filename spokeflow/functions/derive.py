@@ -51,6 +51,24 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(_col(day), "month")
 
 
+def clock_seconds(stamp: Column | str) -> Column:
+    """Whole seconds of the local clock since 1970 of a timestamp without time zone."""
+    t = _col(stamp)
+    day = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return day * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def clock_day(seconds: Column | str) -> Column:
+    """The day of :func:`clock_seconds`."""
+    return F.date_from_unix_date(F.floor(_col(seconds) / 86400).cast("int"))
+
+
+def clock_timestamp(seconds: Column | str) -> Column:
+    """:func:`clock_seconds` as a timestamp that shows the same clock in the session's zone."""
+    rest = F.make_dt_interval(secs=F.pmod(_col(seconds), F.lit(86400)))
+    return (clock_day(seconds).cast("timestamp_ntz") + rest).cast("timestamp")
+
+
 def great_circle_km(
     lat1: Column | str,
     lon1: Column | str,

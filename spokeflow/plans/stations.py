@@ -10,10 +10,12 @@ over those aggregates, whose size is bounded by the number of stations
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.derive import great_circle_km, month_start
+from spokeflow.functions.derive import EARTH_RADIUS_KM, great_circle_km, month_start
 from spokeflow.functions.parsing import (
     MARKER,
     norm_user_type,
@@ -23,7 +25,9 @@ from spokeflow.functions.parsing import (
     start_timestamp,
 )
 from spokeflow.operators.quantiles import exact_percentiles
+from spokeflow.operators.transport import least_cost_moves
 from spokeflow.plans.trips import trips
+from spokeflow.session import materialize
 from spokeflow.sources.stored import StoredTable
 from spokeflow.sources.tables import read_ride_lines
 
@@ -206,6 +210,17 @@ def _clean_name(c: str):
     return F.when((t != "") & (t != MARKER), t)
 
 
+def usual_places(ends: DataFrame) -> DataFrame:
+    """The most frequent position of each station, other than 0,0 (ties: smaller latitude, then longitude)."""
+    pos = (
+        ends.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
+        .groupBy("station_id", "lat", "lon")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    best = pos.groupBy("station_id").agg(F.max(F.struct("n", (-F.col("lat")).alias("nlat"), (-F.col("lon")).alias("nlon"))).alias("b"))
+    return best.select("station_id", (-F.col("b.nlat")).alias("latitude"), (-F.col("b.nlon")).alias("longitude"))
+
+
 def station_catalog(trips_df: DataFrame) -> DataFrame:
     """A station dimension from trip ends: current name, usual position, first and last day."""
     day = start_day("start_time")
@@ -229,13 +244,7 @@ def station_catalog(trips_df: DataFrame) -> DataFrame:
         F.max("day").alias("last_day"),
         F.count(F.lit(1)).alias("ends"),
     )
-    pos = (
-        ends.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
-        .groupBy("station_id", "lat", "lon")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    best = pos.groupBy("station_id").agg(F.max(F.struct("n", (-F.col("lat")).alias("nlat"), (-F.col("lon")).alias("nlon"))).alias("b"))
-    best = best.select("station_id", (-F.col("b.nlat")).alias("latitude"), (-F.col("b.nlon")).alias("longitude"))
+    best = usual_places(ends)
     return base.join(best, "station_id", "left").select(
         "station_id", "current_name", "latitude", "longitude", "first_day", "last_day", "ends"
     )
@@ -360,6 +369,38 @@ def station_rebalancing_needs(trips_df: DataFrame) -> DataFrame:
     )
 
 
+def rebalancing_haul_plan(trips_df: DataFrame) -> DataFrame:
+    """Bikes to carry from station to station so that weekday mornings leave no station with more or fewer.
+
+    Trips that start from Monday to Friday before noon count, if both stations have a position.
+    Surpluses are summed on the cluster; the plan, which has the least possible sum of bikes times
+    kilometres, is then made in one task from one row per station.
+    """
+    ts = start_timestamp("start_time", local=True)
+    t = trips_df.select(
+        (F.dayofweek(ts).between(2, 6) & (F.hour(ts) < 12)).alias("morning"),
+        *(F.struct(read_int(f"{p}_station_id").alias("station_id"), read_double(f"{p}_station_latitude").alias("lat"), read_double(f"{p}_station_longitude").alias("lon")).alias(p) for p in ("start", "end")),
+    )
+    places = materialize(usual_places(t.select(F.inline(F.array("start", "end"))).where("station_id is not null")))
+    routes = t.where("morning").groupBy(F.col("start.station_id").alias("a"), F.col("end.station_id").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    for end in ("a", "b"):
+        routes = routes.join(places.select(F.col("station_id").alias(end)), end, "left_semi")
+    changes = routes.select(F.inline(F.array(F.struct(F.col("a").alias("station_id"), (-F.col("n")).alias("n")), F.struct(F.col("b").alias("station_id"), "n"))))
+    surplus = changes.groupBy("station_id").agg(F.sum("n").alias("surplus")).where("surplus <> 0").join(places, "station_id")
+
+    def plan(stations: pd.DataFrame) -> pd.DataFrame:
+        stations = stations.sort_values("station_id")
+        over, under = stations[stations.surplus > 0], stations[stations.surplus < 0]
+        (lat1, lon1), (lat2, lon2) = (np.radians(s[["latitude", "longitude"]].to_numpy().T) for s in (over, under))
+        half = np.sin((lat2 - lat1[:, None]) / 2) ** 2 + np.cos(lat1)[:, None] * np.cos(lat2) * np.sin((lon2 - lon1[:, None]) / 2) ** 2
+        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(half, 1)))
+        bikes = least_cost_moves(over.surplus.to_numpy(), -under.surplus.to_numpy(), km)
+        a, b = np.nonzero(bikes)
+        return pd.DataFrame({"from_station": over.station_id.to_numpy()[a], "to_station": under.station_id.to_numpy()[b], "bikes": bikes[a, b], "km": km[a, b]})
+
+    return surplus.groupBy().applyInPandas(plan, "from_station int, to_station int, bikes bigint, km double")
+
+
 # --- runners -----------------------------------------------------------------
 
 
@@ -423,6 +464,11 @@ def route_distance_speed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_distance_speed(_trips(spark, tables_dir, "trip_duration", *cols))
 
 
+def rebalancing_haul_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = [f"{p}_station_{c}" for p in ("start", "end") for c in ("id", "latitude", "longitude")]
+    return rebalancing_haul_plan(_trips(spark, tables_dir, "start_time", *cols))
+
+
 def station_rebalancing_needs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ("start_time", "stop_time", "start_station_id", "end_station_id")
     return station_rebalancing_needs(_trips(spark, tables_dir, *cols))
