@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from spokeflow.llm.packing import best_fit, pack_documents
@@ -89,3 +90,15 @@ def test_packing_places_every_token_once(spark):
             assert sum((x for _, x in sorted(documents[i])), []) == [*whole.encode(t or "", add_special_tokens=False).ids, 1]
     assert sum(p.length for p in found) >= 0.98 * 256 * (len(sequences) - 1)
     assert pack_documents(docs.limit(0), tokenizer_file("word_bpe_49k.json")).collect() == []
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_of_any_characters_have_the_ids_of_the_tokenizer(name):
+    r = random.Random(3)
+    letters = [chr(c) for c in range(256)] + list(" ' \n\t1streAmdÀ") * 10 + ["'s", "  ", "\n\n", "<|endoftext|>"]
+    wide = [*letters, "œ", " ", "語", "é", "Σ"]
+    texts = ["".join(r.choices(some, k=r.randint(0, 40))) for some in (letters, wide) for _ in range(3000)]
+    encoder = TextEncoder(tokenizer_file(name), most=500)
+    plain = Tokenizer.from_file(tokenizer_file(name))
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
