@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from spokeflow.llm.rows import add_columns
 from spokeflow.session import output_path
 
+# Quoted values may hold "<", but no match runs far beyond one, so that broken markup takes no longer than other text.
+_QUOTED = "|".join(rf"{q}[^{q}<]*+(?:<[^{q}]{{0,2000}}+)?+{q}" for q in "\"'")
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^<>]*+>.*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-z][^\s/<>]*+)((?:[^<>\"']++|{_QUOTED})*+)>|<[!?/][^<>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -36,15 +39,39 @@ CONTAINERS = frozenset("html body main article section div td table tbody tr cen
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of the main text.
 CHROME = frozenset("nav header footer aside form menu dialog head button select".split())
-#: First words of a class, id or role that mark menus, notices, adverts and the like.
+#: Words of a class, id or role that mark menus, notices, adverts and the like.
 CHROME_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies footer header masthead menu modal nav navbar"
-    " navigation newsletter notice notices pagination popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads banner consent footer gdpr header masthead menu modal nav navbar notice notices pagination popup related"
+    " share sharing sidebar social subscribe toolbar topbar widget".split()
 )
+CHROME_STARTS = ("advert", "breadcrumb", "cookie", "navigation", "newsletter", "promo", "sponsor")
 #: Those that mark comments, which can be longer than the article.
-COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
-#: The first word of a name after one for a place; the header of an article holds its heading.
-_FIRST_WORD = re.compile(r"[^a-z]*(?:(?:site|main|top|bottom|left|right|(?:page|post|article)(?![^a-z]+header))[^a-z]+)?([a-z]+)")
+COMMENT_NAMES = frozenset("disqus discussion discussions replies reply respond".split())
+#: First words that make a name say something else than what the element is.
+_OTHER_MEANING = frozenset("category has hide is no not show tag with without".split())
+_PLACES = frozenset("bottom left main page right site top".split())
+#: What a header belongs to if it holds the heading of the article.
+_OF_ARTICLE = frozenset("article content entry page post story".split())
+
+
+@cache
+def kind_of_name(name: str) -> str:
+    """``comments``, ``chrome`` or nothing, by the first and the last word of a class, id or role."""
+    words = re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()
+    words = re.findall(r"[a-z]+", words)
+    if not words or words[0] in _OTHER_MEANING or words[0] in _OF_ARTICLE and words[-1] == "header":
+        return ""
+    first = words[1] if words[0] in _PLACES and len(words) > 1 else words[0]
+    for word in (first, words[-1]):
+        if word.startswith("comment") or word in COMMENT_NAMES:
+            return "comments"
+        if word in CHROME_NAMES or word.startswith(CHROME_STARTS) or word.endswith("nav"):
+            return "chrome"
+    return ""
+
+
+#: Text outside of an element named like a menu or notice, against the text in it, if the article is outside.
+LEAST_SHARE = 0.1
 
 
 class Page:
@@ -52,7 +79,7 @@ class Page:
 
     def __init__(self, source: str):
         self.parents, self.paths = [-1], [""]
-        self.chrome, self.wrappers = [False], [False]  #: not main text; chrome only if it holds less than the rest
+        self.chrome, self.wrappers = [False], [False]  #: not main text; named like that
         self.pieces: list[tuple[int, bool, str]] = []  #: container, whether in a link, text
         open_tags, open_nodes, link, at = [""], [0], False, 0
         for m in _TOKEN.finditer(source):
@@ -81,26 +108,49 @@ class Page:
             self._judge_wrappers()
 
     def _open(self, tag: str, attributes: str, parent: int) -> None:
-        names = {w[1] for m in _NAMES.finditer(attributes) for n in m[1].strip("\"'").lower().split() if (w := _FIRST_WORD.match(n))} if attributes else ()
+        kinds = {kind_of_name(n) for m in _NAMES.finditer(attributes) for n in m[1].strip("\"'").split()} if attributes else ()
         found = _CLASS.search(attributes) if attributes else None
         classes = sorted({re.sub(r"\d+", "#", c) for c in found[1].strip("\"'").lower().split()}) if found else []
         self.parents.append(parent)
         self.paths.append(f"{self.paths[parent]}/{'.'.join([tag, *classes])}")
         named = tag not in ("html", "body")
-        heading = tag == "header" and "/article" in self.paths[parent]
-        self.chrome.append(self.chrome[parent] or tag in CHROME and tag != "form" and not heading or named and not COMMENT_NAMES.isdisjoint(names))
-        self.wrappers.append(tag == "form" or named and not CHROME_NAMES.isdisjoint(names))
+        heading = tag == "header" and ("/article" in self.paths[parent] or "/main" in self.paths[parent])
+        self.chrome.append(self.chrome[parent] or tag in CHROME and tag != "form" and not heading or named and "comments" in kinds)
+        self.wrappers.append(tag == "form" or named and "chrome" in kinds)
 
     def _judge_wrappers(self) -> None:
-        """An element that holds most of the text outside links is no menu or notice, whatever its name."""
+        """An element that holds the article is no menu or notice, whatever its name; all others so named are.
+
+        The article is an ``article`` or ``main`` element.  Without one, an element holds the
+        article if next to no text stands outside of all that are so named.
+        """
         held = [0] * len(self.parents)
         for node, link, text in self.pieces:
             if not link and not self.chrome[node] and not text.isspace():
                 held[node] += len(text) - text.count(" ")
+        own = held.copy()
         for node in range(len(held) - 1, 0, -1):
             held[self.parents[node]] += held[node]
+        cores = [n for n, p in enumerate(self.paths) if held[n] and p.rpartition("/")[2].split(".")[0] in ("article", "main")]
+        outer = [0] * len(held)  # the outermost element so named around each
+        for node in range(1, len(held)):
+            outer[node] = outer[self.parents[node]] or (node if self.wrappers[node] else 0)
+        if cores and all(outer[n] for n in cores):
+            for node in cores:
+                while node > 0:
+                    self.wrappers[node] = False
+                    node = self.parents[node]
+        while not cores:
+            free = sum(n for n, around in zip(own, outer) if not around)
+            largest = max((n for n in range(len(held)) if outer[n] == n and n), key=held.__getitem__, default=0)
+            if not largest or LEAST_SHARE * held[largest] <= free:
+                break
+            self.wrappers[largest] = False
+            for node in range(largest, len(held)):
+                if outer[node] == largest:
+                    outer[node] = 0 if node == largest else outer[self.parents[node]] or (node if self.wrappers[node] else 0)
         for node in range(1, len(held)):
-            self.chrome[node] |= self.chrome[self.parents[node]] or self.wrappers[node] and 2 * held[node] <= held[0]
+            self.chrome[node] |= self.chrome[self.parents[node]] or self.wrappers[node]
 
     def best_path(self) -> tuple[str, float]:
         """Path of the container of the main text, and the score of the best one in it."""

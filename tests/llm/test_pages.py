@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,39 @@ def test_names_of_wrappers_do_not_hide_the_article():
     assert Page(f"<html><body>{posts}<div class='post-comments'>{text * 9}</div></body></html>").text(None) == " ".join([text] * 3)
 
 
+NOTICES = """sidebar cookie-notice advert newsletter reader-comments user-comments commentlist fb-comments discussion gdpr-notice privacy-notice legal-notice
+cookiebar topnav subnav primary-menu google-ad advertising global-footer siteFooter""".split()
+
+
+@pytest.mark.parametrize("name", NOTICES)
+def test_boxes_longer_than_the_article_are_left_out(name):
+    text, more = " ".join(["Words of the article."] * 20), "Not a word of the article. " * 60
+    box = f"<div class='{name}'><p>{more}</p></div>"
+    for page in (
+        f"<article><p>{text}</p>{box}</article>", f"<article><p>{text}</p></article>{box}", f"<div class=story><p>{text}</p>{box}</div>", f"{box}<div class=story><p>{text}</p></div>",
+        f"<main><div><p>{text}</p></div></main>{box}", f"<div class=page>{box}<div class=content><p>{text}</p></div></div>", f"<div class=layout><section>{box}</section><section><p>{text}</p></section></div>",
+        f"<form><div class=story><p>{text}</p></div>{box}</form>",
+    ):
+        assert Page(f"<html><body><nav>Home</nav>{page}</body></html>").text(None) == text
+
+
+def test_heading_in_the_header_of_main():
+    assert Page("<body><header><h1>Site</h1></header><main><header><h1>Heading</h1></header><p>Text of the article.</p></main>").text(None) == "Heading Text of the article."
+
+
+@pytest.mark.parametrize("part", ["<div class='a ", '<p title="', "<b ", "<script ", "</", "<!", "<a '\"", "<div><p class=x ", "<div class='a' title='<"])
+def test_broken_markup_takes_no_longer_than_text(part):
+    start = time.process_time()
+    Page(part * (1_000_000 // len(part))).text(None)
+    assert time.process_time() - start < 30
+
+
+def test_very_long_page(spark):
+    text = " ".join(f"Word {n}." for n in range(200_000))
+    pages = spark.createDataFrame([(1, "http://a", f"<nav>x</nav><div title='a > b <i>'>{text}</div>")], "page_id long, url string, html string")
+    assert extract_text(pages).first().text == text
+
+
 def test_archives_round_trip(spark):
     same = "ä" * 60
     rows = [*made_up_pages(), (20, "http://x/ y\n", same), (12, "http://y", same), (12, "http://y", same), (None, None, same), (30, None, "short"), (31, None, "short"), (40, None, "z" * 17_000_000)]
