@@ -72,6 +72,8 @@ def kind_of_name(name: str) -> str:
 
 #: Text outside of an element named like a menu or notice, against the text in it, if the article is outside.
 LEAST_SHARE = 0.1
+#: Containers within each other, as browsers limit them too.
+DEEPEST = 512
 
 
 class Page:
@@ -99,9 +101,12 @@ class Page:
                         open_nodes.pop()
                     open_nodes.pop()
             elif not m[4].endswith("/"):
-                self._open(tag, m[4], open_nodes[-1])
+                if len(open_tags) < DEEPEST:  # deeper ones belong to the last
+                    self._open(tag, m[4], open_nodes[-1])
+                    open_nodes.append(len(self.parents) - 1)
+                else:
+                    open_nodes.append(open_nodes[-1])
                 open_tags.append(tag)
-                open_nodes.append(len(self.parents) - 1)
                 link = False
         self.pieces.append((open_nodes[-1], link, source[at:]))
         if True in self.wrappers:

@@ -7,8 +7,9 @@ changes.  A group of near copies fills the lists of its members, which then lack
 that lead to other groups.  So large groups that stand close together are compared whole,
 and joined if any of their members link.  At the end the links of each member are counted
 in its whole group.
-The counts of some vectors are compared with a search of all rows; while too
-few links were found, more orders are added.
+The counts of some vectors are compared with a search of all rows.  Where near copies are
+rare, that says little, so some vectors get a made-up partner just above the threshold, which
+must be found too and is then taken out.  While too few links were found, more orders are added.
 
 Equal vectors are one node, so copies add no work.
 """
@@ -33,6 +34,8 @@ FLOOR = 0.8
 BLOCK = 128
 #: Vectors whose links are also counted by a search of all rows, and the share to be found.
 AUDITED, RECALL = 400, 0.97
+#: Made-up partners of vectors that have no near copies, and the share of them to be found.
+PLANTED, PLANTED_RECALL = 200, 0.95
 #: Members of a group that one task compares with as many others.
 GROUP_BLOCK = 1000
 
@@ -248,6 +251,27 @@ def _recall(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
     return sum(shares) / len(shares) if shares else 1.0
 
 
+def _partners(nodes: DataFrame, threshold: float) -> DataFrame:
+    """``origin, unit, node``: vectors just above the threshold from some, chosen by hash."""
+    chosen = nodes.orderBy(F.xxhash64("node", F.lit(2))).limit(PLANTED).select("node", "unit").collect()
+    cosine, rows = threshold + (1 - threshold) / 50, []
+    for r in chosen:
+        unit = np.frombuffer(r.unit, np.float64)
+        across = np.random.default_rng([r.node % 2**32, 1]).normal(size=len(unit))
+        across -= across @ unit * unit
+        if np.linalg.norm(across) > 1e-6:  # a vector of one number has none beside it
+            partner = cosine * unit + math.sqrt(1 - cosine * cosine) * across / np.linalg.norm(across)
+            rows.append((r.node, (partner / np.linalg.norm(partner)).tobytes()))
+    return nodes.sparkSession.createDataFrame(rows, "origin long, unit binary").withColumn("node", F.xxhash64("unit"))
+
+
+def _found_partners(edges: DataFrame, origins: dict[int, int], threshold: float) -> tuple[set[int], set[int]]:
+    """Partners linked with their origin, and those whose origin has links of its own."""
+    own = edges.where(F.col("src").isin(*origins.values()) & (F.col("similarity") >= threshold)).select("src", "dst").collect()  # a list for each
+    partner = {origin: p for p, origin in origins.items()}
+    return {partner[r.src] for r in own if r.dst == partner[r.src]}, {partner[r.src] for r in own if r.dst not in origins}
+
+
 def near_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95) -> DataFrame:
     """Links between vectors whose cosine is at least ``threshold``, in double precision.
 
@@ -264,10 +288,17 @@ def near_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     nodes = nodes.withColumn("vector", F.transform("vector", lambda x: x / length))
     count = nodes.count()
 
-    edges, groups, recall, seed = None, None, 0.0, 0
-    while recall < RECALL:
-        found = _compare_close(nodes, count, seed, threshold, _edges_both_ways(threshold), _EDGE)
+    partners = materialize(_partners(nodes, threshold))
+    origins = {r.node: r.origin for r in partners.select("node", "origin").collect()}
+    searched = nodes.select("node", "unit").union(partners.select("node", "unit"))
+    edges, groups, seed, done, met, accompanied = None, None, 0, False, set(), set()
+    while not done:
+        found = _compare_close(searched, count, seed, threshold, _edges_both_ways(threshold), _EDGE)
         edges = materialize(_best(found if edges is None else edges.unionByName(found), threshold))
+        if origins:
+            linked, others = _found_partners(edges, origins, threshold)
+            met, accompanied = met | linked, accompanied | others
+            edges = edges.where(~F.col("src").isin(*origins) & ~F.col("dst").isin(*origins))
         edges = _refined(edges, nodes, threshold)
         linked = edges.where(F.col("similarity") >= threshold).select("src", "dst")
         if groups is not None:
@@ -276,7 +307,9 @@ def near_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
         groups = materialize(connected_components(members, linked).withColumnRenamed("id", "node"))
         groups = materialize(_joined(nodes, groups, threshold, seed))
         links = materialize(_count_links(nodes, groups, threshold))
-        recall, seed = _recall(nodes, links, threshold), seed + 1
+        alone = origins.keys() - accompanied
+        done = len(met & alone) >= PLANTED_RECALL * len(alone) and _recall(nodes, links, threshold) >= RECALL
+        seed += 1
 
     found = rows.select("id", "node").join(groups, "node", "left").join(links, "node", "left").join(nodes.select("node", "copies"), "node", "left")
     found = found.withColumn("group", F.coalesce("component", "node"))

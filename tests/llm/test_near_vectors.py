@@ -55,3 +55,23 @@ def test_few_links_join_dense_groups(spark, monkeypatch):
     assert all(0 < n < 100 for n in across), across
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, near_copies(vectors).collect())) == brute_force(rows)
+
+
+def test_few_isolated_pairs_are_found_too(spark, monkeypatch):
+    """One pair in a hundred vectors: those audited seldom have a link, so made-up partners decide when to stop."""
+    monkeypatch.setattr(near_vectors, "BLOCK", 8)
+    monkeypatch.setattr(near_vectors, "AUDITED", 1)
+    r = np.random.default_rng(6)
+    rows = []
+    for k in range(3000):
+        base = r.normal(size=32)
+        base /= np.linalg.norm(base)
+        rows.append(base.tolist())
+        if k % 100 == 0:
+            across = r.normal(size=32)
+            across -= across @ base * base
+            rows.append((0.952 * base + (1 - 0.952**2) ** 0.5 * across / np.linalg.norm(across)).tolist())
+    vectors = spark.createDataFrame([*enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {x[0] for x in near_copies(vectors).collect() if x.n_links}
+    expected = {x[0] for x in brute_force([*enumerate(rows)]) if x[1]}
+    assert found <= expected and len(found) >= 0.9 * len(expected) == 54
