@@ -19,31 +19,57 @@ from spokeflow.llm.toxicity import fit_toxicity, score_toxicity
 from spokeflow.session import output_path
 
 
+#: Columns that the stages work on; all others only travel along.
+USED = ("doc_id", "text", "lang")
+
+
+def _packed_up(docs: DataFrame) -> DataFrame:
+    """``docs`` with all unused columns in one, so that no stage can take or replace them by name."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
+    return docs.select(*(c for c in docs.columns if c in USED), F.struct(F.lit(True).alias("is_document"), *others).alias("other_columns"))
+
+
+def _as_before(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``kept`` with the columns of ``docs``."""
+    return kept.select(*(F.col(c) if c in USED else F.col("other_columns")[c].alias(c) for c in docs.columns))
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the rules learnt from the quality labels find good."""
-    model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model).where("good").select(docs.columns)
+    """Documents that the rules learnt from the quality labels find good.
+
+    A null text is judged like an empty one.  An empty table stays empty.
+    """
+    rows = _packed_up(docs)
+    model = fit_quality(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _as_before(score_quality(rows, model).where("good"), docs)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold of their language."""
-    model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("not toxic").select(docs.columns)
+    """Documents below the toxicity threshold of their language.
+
+    A null text is judged like an empty one.  An empty table stays empty.
+    """
+    rows = _packed_up(docs)
+    model = fit_toxicity(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _as_before(score_toxicity(rows, model).where("not toxic"), docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares most of its runs of five words."""
-    return first_of_each_group(docs)
+    """One document of each group that shares most of its runs of five words.
+
+    Documents without words are in no group, so all of them stay.
+    """
+    return _as_before(first_of_each_group(_packed_up(docs)), docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth is text of the benchmark."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    """Documents of which less than a twentieth is text of the benchmark; so also those without words."""
+    found = find_benchmark_items(_packed_up(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _as_before(found.where(~F.col("contaminated")), docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every token of the documents in sequences of 2048."""
+    """The place of every token of the documents in sequences of 2048; a null text has only its end token."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -25,3 +28,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert len(kept & set(range(400))) >= 392 and 5 in kept and 0 in kept
     assert len(kept & set(range(1000, 3000))) <= 8
     assert not kept & {3000, 3001}
+
+
+CLASHING = ("statistics", "score", "good", "toxic", "items", "hits", "n_words", "n_hit", "contaminated", "component_id", "n_shingles", "a b.c")
+
+
+@pytest.mark.parametrize("number", range(4))
+def test_stages_keep_columns_of_any_name_and_take_empty_tables(spark, tmp_path, number):
+    rows = [(i, f"some plain words number {i} and {i * 7} more", "en") for i in range(40)] + [(90, None, None), (91, "", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").select("doc_id", *(F.concat(F.lit(c), "doc_id").alias(c) for c in CLASHING), "text", "lang")
+    spark.createDataFrame([(i, i % 2, i % 3 // 2) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "a text of the benchmark")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    stage = corpus_pipeline.STAGES[number][1]
+    found = stage(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    assert all(r[f"{c}"] == f"{c}{r.doc_id}" for r in found.collect() for c in CLASHING)
+    assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
