@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.plans import bikes, ingest, keyed, models, network, precipitation, quality, ridership, runs, sketches, stations, stock, usage
+from spokeflow.plans import bikes, ingest, keyed, models, network, precipitation, quality, ridership, runs, sketches, stations, stock, usage, warehouse
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "age_precipitation": precipitation.age_precipitation_job,
@@ -73,6 +73,10 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_stock_needs": stock.station_stock_needs_job,
     "station_overnight_bikes": stock.station_overnight_bikes_job,
     "station_outage_spans": stock.station_outage_spans_job,
+    "ride_store_rekey": keyed.ride_store_rekey_job,
+    "weather_sensitivity_by_station_matched": ridership.weather_sensitivity_matched_job,
+    "rain_riding_by_age": ridership.rain_riding_by_age_job,
+    "trip_warehouse_build": warehouse.trip_warehouse_build_job,
     "file_load_audit": quality.file_load_audit_job,
     "late_arrival_report": quality.late_arrival_report_job,
     "duplicate_line_report": quality.duplicate_line_report_job,

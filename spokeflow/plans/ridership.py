@@ -26,7 +26,8 @@ from spokeflow.functions.parsing import (
     start_timestamp,
 )
 from spokeflow.operators.joins import join_weather
-from spokeflow.plans.trips import keyed_weather, trips
+from spokeflow.plans.trips import keyed_weather, rides, trips
+from spokeflow.session import materialize
 from spokeflow.sources.tables import read_ride_lines, read_weather_lines
 
 
@@ -310,6 +311,60 @@ def weather_sensitivity_by_station(
     )
 
 
+WET_INCHES = 0.1
+
+
+def comparable_days(weather: DataFrame) -> DataFrame:
+    """Wet and dry days with the group in which they compare: year, month and weekday."""
+    p = F.col("prcp")
+    day = F.col("weather_date")
+    return weather.where((p == 0) | (p > WET_INCHES)).select(day.alias("day"), (p > WET_INCHES).alias("wet"), month_start(day).alias("month"), F.dayofweek(day).alias("weekday"))
+
+
+def weather_sensitivity_matched(trips_df: DataFrame, weather: DataFrame) -> DataFrame:
+    """Mean departures per station on wet days and on the dry days that match them.
+
+    A wet day matches the dry days of its month and weekday; wet days without any are left
+    out.  So each dry day weighs as many wet days as it stands for, and season
+    and weekday do not enter the ratio.
+    """
+    t = trips_df.select(start_day("start_time").alias("day"), read_int("start_station_id").alias("station_id")).where("day is not null")
+    daily = t.groupBy("station_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("month", "weekday")
+    days = comparable_days(weather).join(calendar_days(daily), "day")
+    wet, dry = F.count_if("wet").over(group), F.count_if(~F.col("wet")).over(group)
+    days = materialize(days.select("day", "wet", (wet / F.nullif(dry, F.lit(0))).alias("stands_for")).where("stands_for > 0"))
+    wet_days = days.where("wet").count()
+    sums = daily.where("station_id is not null").join(days, "day", "left").groupBy("station_id").agg(
+        F.sum(F.when(F.col("wet"), F.col("n")).otherwise(0)).alias("on_wet"), F.sum(F.when(~F.col("wet"), F.col("n") * F.col("stands_for")).otherwise(0.0)).alias("on_dry")
+    )
+    count = F.nullif(F.lit(wet_days).cast("bigint"), F.lit(0))
+    return sums.select(
+        "station_id", F.lit(wet_days).cast("bigint").alias("wet_days"), (F.col("on_wet") / count).alias("wet_avg"), (F.col("on_dry") / count).alias("dry_avg"),
+        F.when(count.isNotNull(), F.col("on_wet") / F.nullif("on_dry", F.lit(0.0))).alias("ratio"),
+    )
+
+
+def rain_riding_by_age(ride_lines: DataFrame, weather: DataFrame) -> DataFrame:
+    """Rides per age on wet days, against the share that the age has of rides on matching dry days.
+
+    Days match as in :func:`weather_sensitivity_matched`.  Rides need a start day and a
+    birth year; wet days whose matches have no rides are left out.
+    """
+    day = start_day("start_time")
+    t = rides(ride_lines, day=day, age=calendar_age(day, read_year("birth_year"))).where("day is not null and age is not null")
+    daily = t.groupBy("day", "age").agg(F.count(F.lit(1)).alias("n"))
+    days = comparable_days(weather)
+    with_wet = days.where("wet").select("month", "weekday").distinct()
+    counts = daily.join(days, "day").join(with_wet, ["month", "weekday"], "left_semi").groupBy("month", "weekday", "age").agg(
+        F.sum(F.when(F.col("wet"), F.col("n")).otherwise(0)).alias("wet"), F.sum(F.when(~F.col("wet"), F.col("n")).otherwise(0)).alias("dry")
+    )
+    group = Window.partitionBy("month", "weekday")  # a row for each age
+    shares = counts.select("age", "wet", "dry", F.sum("wet").over(group).alias("all_wet"), F.sum("dry").over(group).alias("all_dry")).where("all_dry > 0")
+    found = shares.groupBy("age").agg(F.sum("wet").alias("wet_rides"), F.sum(F.col("all_wet") * F.col("dry") / F.col("all_dry")).alias("expected_rides"))
+    return found.select("age", "wet_rides", "expected_rides", (F.col("wet_rides") / F.nullif("expected_rides", F.lit(0.0))).alias("ratio"))
+
+
 # --- runners -----------------------------------------------------------------
 
 
@@ -366,3 +421,11 @@ def age_definition_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_sensitivity_by_station_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _trips(spark, tables_dir, "start_time", "start_station_id")
     return weather_sensitivity_by_station(t, _weather(spark, tables_dir))
+
+
+def weather_sensitivity_matched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_sensitivity_matched(_trips(spark, tables_dir, "start_time", "start_station_id"), _weather(spark, tables_dir))
+
+
+def rain_riding_by_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rain_riding_by_age(read_ride_lines(spark, tables_dir), _weather(spark, tables_dir))

@@ -205,7 +205,7 @@ def commute_pairs(trips_df: DataFrame, morning=(6, 9), evening=(16, 19)) -> Data
     )
 
 
-def _clean_name(c: str):
+def clean_name(c: str):
     t = F.trim(F.col(c))
     return F.when((t != "") & (t != MARKER), t)
 
@@ -231,7 +231,7 @@ def station_catalog(trips_df: DataFrame) -> DataFrame:
             day.alias("day"),
             "src_file",
             "src_line",
-            _clean_name(f"{prefix}_station_name").alias("name"),
+            clean_name(f"{prefix}_station_name").alias("name"),
             read_double(f"{prefix}_station_latitude").alias("lat"),
             read_double(f"{prefix}_station_longitude").alias("lon"),
         )
@@ -257,7 +257,7 @@ def station_name_history(ride_lines: DataFrame) -> DataFrame:
     def side(prefix):
         return ride_lines.select(
             read_int(f"{prefix}_station_id").alias("station_id"),
-            _clean_name(f"{prefix}_station_name").alias("station_name"),
+            clean_name(f"{prefix}_station_name").alias("station_name"),
             day.alias("day"),
         )
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from spokeflow.catalog import REPORTS
 from spokeflow.operators.transport import least_cost_moves
 from spokeflow.plans import stock
-from spokeflow.plans.keyed import store_load_diff
+from spokeflow.plans.keyed import rekeyed_store, store_load_diff
 from spokeflow.plans.stations import rebalancing_haul_plan
-from spokeflow.plans.trips import keyed_trips
+from spokeflow.plans.trips import keyed_trips, keyed_weather
+from spokeflow.plans.warehouse import build_warehouse
 from spokeflow.schemas import TRIP_FIELDS
+from spokeflow.sources.stored import StoredTable
+from spokeflow.sources.tables import read_weather_lines
 
 DEFAULT = dict.fromkeys(TRIP_FIELDS, "1") | {"trip_duration": "600", "start_time": "2015-01-05 08:00:00"}
 
@@ -106,3 +109,34 @@ def test_haul_plan_clears_every_surplus(spark, odd_dir):
     assert rebalancing_haul_plan(lines(spark, made[3])).collect() == []
     plan = REPORTS["rebalancing_haul_plan"](spark, odd_dir).collect()
     assert plan and not {r.from_station for r in plan} & {r.to_station for r in plan} and all(r.bikes > 0 for r in plan)
+
+
+def test_store_under_its_new_key_keeps_every_ride(spark, odd_dir):
+    loaded = lines(
+        spark, ride("2015-01-05 08:00:00.25") | {"stop_time": "2015-01-05 08:10:00"}, ride("1/5/2015 9:05") | {"stop_time": "1/5/2015 9:15"}, ride("1/5/2015 9:05") | {"stop_time": "later"},
+        ride("2015-01-06 25:00:00", bike=2), ride("2015-01-07", bike=2),
+    )
+    stored = keyed_trips(lines(spark, *(ride(f"2015-01-{d:02d} 01:00:00", bike=b) | {"stop_time": s} for d, b, s in (
+        (5, 1, "2015-01-05 08:10:00"), (5, 3, "1/5/2015 23:10:00"), (8, 3, "2015-01-09 00:20:00"), (9, 3, "2015-01-09 00:05:00"), (10, 3, "odd"))))).withColumn("put_at", F.lit(dt.datetime(2015, 2, 1)))
+    found = rekeyed_store(stored, loaded)
+    assert [(r.row_key, r.stop_time, r.put_at is None) for r in found.orderBy("row_key").collect()] == [
+        ("2015-01-05 08:00:00#1", "2015-01-05 08:10:00", True), ("2015-01-05 09:05:00#1", "later", True), ("2015-01-05 23:00:00#3", "1/5/2015 23:10:00", False), ("2015-01-06 00:00:00#2", "1", True),
+        ("2015-01-07 00:00:00#2", "1", True), ("2015-01-08 00:00:00#3", "2015-01-09 00:20:00", False), ("2015-01-09 00:00:00#3", "2015-01-09 00:05:00", False), ("2015-01-10 00:00:00#3", "odd", False),
+    ]
+    days_and_bikes = {(r.start_date, r.bike_id) for r in REPORTS["ride_store_upsert"](spark, odd_dir).collect()}
+    assert days_and_bikes <= {(r.start_date, r.bike_id) for r in REPORTS["ride_store_rekey"](spark, odd_dir).collect()}
+
+
+def test_warehouse_names_of_the_day(spark, small_dir):
+    def named(day, a, b, bike=1):
+        return ride(f"2015-01-{day:02d} 08:00:00", bike=bike, a=1, b=2) | {"start_station_name": a, "end_station_name": b}
+
+    made = [named(1, "", "\\N"), named(2, "Elm St ", "Oak"), named(3, "ELM ST", "Oak"), named(3, "Elm St", "Pine", 2), named(5, "Ash", "Fir", 1), named(5, "Ash", "Gum", 2), named(6, "Elm St", "Gum", 3), named(7, "Ash", "x") | {"bike_id": "?"}]
+    weather = keyed_weather(read_weather_lines(spark, small_dir))
+    found = build_warehouse(spark, lines(spark, *made, made[1]), weather)
+    assert [(r.start_day.day, r.start_name, r.end_name) for r in found.orderBy("start_day", "bike_id").collect()] == [
+        (1, None, None), (2, "Elm St", "Oak"), (3, "Elm St", "Pine"), (3, "Elm St", "Pine"), (5, "Ash", "Gum"), (5, "Ash", "Gum"), (6, "Ash", "Gum"),
+    ]
+    assert StoredTable(spark, "warehouse_quarantine").read().count() == 1
+    names = rows(StoredTable(spark, "warehouse_station_names").read())
+    assert names[:2] == [(1, "Ash", "2015-01-05", "2015-01-06"), (1, "Elm St", "2015-01-02", "2015-01-04")]
