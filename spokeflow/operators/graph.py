@@ -127,59 +127,32 @@ def bfs_hops(nodes: DataFrame, edges: DataFrame, source: int) -> DataFrame:
     return reached
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
-    """Weighted label propagation on the undirected graph: ``id, label``.
-
-    In each round about half of the nodes (chosen by a hash of the id and
-    the round) take the label with the largest total weight among their
-    neighbours (ties: smaller label); the others keep theirs.  Updating a
-    changing half stops the two-cycle swaps of fully synchronous updates.  Nodes without
-    neighbours keep their own label.  Ends after two quiet rounds in a
-    row; raises ``RuntimeError`` if there are none in ``max_iter`` rounds.
+def modularity_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Groups of nodes with more weight between them than their sizes predict: ``id, label``.
+
+    Every node starts alone.  In each round, groups that gain most from each other merge:
+    the gain is the share of all weight between two groups, less the product of their shares of all
+    weight.  It ends when no merger gains anything.  The best merger of all is always
+    mutual, so each round makes one at least.  A group is labelled by its smallest node.
     """
-    both = edges.select("src", "dst", "weight").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    )
-    w = materialize(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    both = edges.select("src", "dst", "weight").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    pairs = materialize(both.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight")))
+    total = pairs.agg(F.sum("weight")).first()[0]
     labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    quiet = 0
-    for r in range(max_iter):
-        scores = w.join(labels, w.src == labels.id).groupBy("dst", "label").agg(F.sum("weight").alias("_s"))
-        pick = F.row_number().over(Window.partitionBy("dst").orderBy(F.desc("_s"), "label"))
-        best = scores.select("dst", F.col("label").alias("_best"), pick.alias("_r")).where("_r = 1")
-        turn = F.pmod(F.xxhash64("id", F.lit(r)), F.lit(2)) == 0
-        nxt = materialize(
-            labels.join(best, labels.id == best.dst, "left").select(
-                "id", F.when(turn, F.coalesce("_best", "label")).otherwise(F.col("label")).alias("label")
-            )
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old"))
-        labels = nxt
-        quiet = quiet + 1 if changed.isEmpty() else 0
-        if quiet >= 2:
-            return labels
-    raise RuntimeError(f"labels still change after {max_iter} rounds")
-
-
-def affinity_edges(edges: DataFrame) -> DataFrame:
-    """Undirected edges weighted by observed over expected trips.
-
-    ``w(a,b) * W / (deg(a) * deg(b))`` where ``deg`` is a node's total trips
-    and ``W`` the total of all trips (each trip counted at both ends): 1 means
-    the pair trades exactly as many trips as its sizes predict.  Only pairs
-    above 1 are kept, so a hub that trades with everyone does not pull every
-    station into its group.
-    """
-    both = edges.select("src", "dst", "weight").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    )
-    w = both.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
-    deg = w.groupBy("src").agg(F.sum("w").alias("_deg"))
-    total = F.sum("_deg").over(Window.partitionBy())
-    deg = deg.select("src", "_deg", total.alias("_total"))
-    da = deg.select("src", F.col("_deg").alias("_da"), "_total")
-    db = deg.select(F.col("src").alias("dst"), F.col("_deg").alias("_db"))
-    scored = w.join(da, "src").join(db, "dst").select(
-        "src", "dst", (F.col("w") / F.col("_da") * (F.col("_total") / F.col("_db"))).alias("weight")
-    )
-    return scored.where(F.col("weight") > 1.0)
+    while total:
+        shares = pairs.groupBy("src").agg((F.sum("weight") / total).alias("share"))
+        gain = F.col("weight") / total - F.col("share") * F.col("other_share")
+        gains = pairs.where("src <> dst").join(shares, "src").join(shares.select(F.col("src").alias("dst"), F.col("share").alias("other_share")), "dst")
+        gains = gains.select("src", "dst", gain.alias("gain")).where("gain > 0")
+        # Both sides of a pair rank it alike, so mutual choices are those found from either side.
+        order = Window.partitionBy("src").orderBy(F.desc("gain"), F.least("src", "dst"), F.greatest("src", "dst"))
+        chosen = gains.withColumn("rank", F.row_number().over(order)).where("rank = 1")
+        merged = chosen.groupBy(F.greatest("src", "dst").alias("old"), F.least("src", "dst").alias("new")).count().where("count = 2").select("old", "new")
+        merged = materialize(merged)
+        if merged.isEmpty():
+            break
+        for end in ("src", "dst"):
+            pairs = pairs.join(merged, F.col(end) == F.col("old"), "left").withColumn(end, F.coalesce("new", end)).drop("old", "new")
+        pairs = materialize(pairs.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        labels = materialize(labels.join(merged, F.col("label") == F.col("old"), "left").select("id", F.coalesce("new", "label").alias("label")))
+    return labels

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.parsing import read_int
-from spokeflow.operators.graph import affinity_edges, bfs_hops, connected_components, label_propagation, pagerank
+from spokeflow.operators.graph import bfs_hops, connected_components, modularity_groups, pagerank
 from spokeflow.plans.stations import station_catalog
 from spokeflow.plans.trips import trips
 from spokeflow.session import materialize
@@ -97,16 +97,15 @@ def station_hop_distance(trips_df: DataFrame) -> DataFrame:
     )
 
 
-def station_communities(trips_df: DataFrame, max_iter: int = 200) -> DataFrame:
+def station_communities(trips_df: DataFrame) -> DataFrame:
     """Communities of stations that trade more trips with each other than their sizes predict.
 
-    Weighted label propagation over affinity edges (observed over expected
-    trips, see :func:`affinity_edges`).  Returns ``station_id, community``
+    See :func:`~spokeflow.operators.graph.modularity_groups`.  Returns ``station_id, community``
     (a member station id), ``size`` and ``internal_share``: the share of
     the trips touching the community that stay inside it.
     """
     nodes, edges = route_graph(trips_df)
-    labels = label_propagation(nodes, materialize(affinity_edges(edges)), max_iter)
+    labels = modularity_groups(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     la = labels.select(F.col("id").alias("src"), F.col("label").alias("_la"))
     lb = labels.select(F.col("id").alias("dst"), F.col("label").alias("_lb"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from spokeflow.operators.graph import bfs_hops, connected_components, label_propagation, pagerank
+from spokeflow.operators.graph import bfs_hops, connected_components, modularity_groups, pagerank
 
 # A made-up route graph: two linked groups, a dangling node (5) and an
 # isolated node (9).
@@ -48,6 +48,19 @@ def test_components_and_hops(spark):
     assert hops == {1: 0, 2: 1, 3: 2, 4: 3, 5: 4}
 
 
-def test_label_propagation_keeps_groups_apart(spark):
-    labels = {r.id: r.label for r in label_propagation(*_frames(spark)).collect()}
+def test_groups_keep_apart_what_is_not_linked(spark):
+    labels = {r.id: r.label for r in modularity_groups(*_frames(spark)).collect()}
     assert labels[6] == labels[7] and labels[1] != labels[6] and labels[9] == 9
+    nodes, edges = _frames(spark)
+    assert {r.id: r.label for r in modularity_groups(nodes, edges.limit(0)).collect()} == {n: n for n in NODES}
+
+
+def test_groups_of_many_stations_are_found_despite_a_hub(spark):
+    """Three made-up groups of five to seven stations; one station also trades with all others."""
+    r = np.random.default_rng(4)
+    groups = [[*range(1, 6)], [*range(11, 17)], [*range(21, 28)]]
+    everyone = [n for g in groups for n in g]
+    edges = [(a, b, int(r.integers(20, 40)) if any(a in g and b in g for g in groups) else int(r.integers(1, 4))) for a in everyone for b in everyone if a != b]
+    edges = [(a, b, w + 8 * (a == 1)) for a, b, w in edges]
+    found = modularity_groups(spark.createDataFrame([(n,) for n in everyone], "id int"), spark.createDataFrame(edges, "src int, dst int, weight long"))
+    assert {r.id: r.label for r in found.collect()} == {n: g[0] for g in groups for n in g}
