@@ -25,7 +25,7 @@ _is_wide = re.compile("[^\0-\xff]").search
 _is_word = re.compile(rf" ?[{_L}]+").fullmatch
 
 #: Characters of text that are cut before any of it is encoded, and new words encoded as one text.
-GROUP_CHARACTERS, GROUP_WORDS = 1 << 20, 500
+GROUP_CHARACTERS, GROUP_WORDS = 1 << 19, 500
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,7 +43,7 @@ class TextEncoder:
     words remembered; then the older half is forgotten, and encoded again when it returns.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 100_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
