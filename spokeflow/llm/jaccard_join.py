@@ -32,8 +32,12 @@ from spokeflow.session import materialize, output_path
 #: Counters of element frequency.  More sets share a counter as data grow; the order stays valid.
 COUNTER_BITS = 20
 SLOT_BITS = 14
-#: Bits of the filter that says whose sets are needed.
-FILTER_BITS = 23
+#: Bits for each set in the filter that says whose sets are needed, and the log of its bits at most
+#: (128 MB).  A full filter lets other sets through, which the joins then drop.
+BITS_PER_SET = 32
+MOST_FILTER_BITS = 30
+#: The log of the bits that one row of the filter has on its way to the driver.
+PART_BITS = 20
 #: Lists expected to be longer are split over several tasks.
 LIST_ROWS = 100_000
 #: Sets above this size are never looked up by pairs.
@@ -140,12 +144,38 @@ def _keys(width: int, percent: int, bound: int, counts):
     return run
 
 
+def _filter_parts(part_bits: int):
+    """The filter's bytes in parts, from the places of its bits; all places of a part are in one task."""
+
+    def run(batches):
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            at = batch.column("at").to_numpy()
+            for part in np.unique(at >> part_bits).tolist():
+                bits = parts.setdefault(part, np.zeros(1 << part_bits - 3, np.uint8))
+                inside = at[at >> part_bits == part] & (1 << part_bits) - 1
+                np.bitwise_or.at(bits, inside >> 3, (1 << (inside & 7)).astype(np.uint8))
+        yield pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int64()), "bits": pa.array([x.tobytes() for x in parts.values()], pa.binary())})
+
+    return run
+
+
+def _filter(needed: DataFrame) -> np.ndarray:
+    """Bits, eight in each byte, that are set at the hashes ``h`` of ``needed``."""
+    size = min(MOST_FILTER_BITS, max(PART_BITS, (BITS_PER_SET * needed.count()).bit_length()))
+    bits = np.zeros((1 << size - PART_BITS, 1 << PART_BITS - 3), np.uint8)
+    at = needed.select(F.col("h").bitwiseAND((1 << size) - 1).alias("at"))
+    for row in at.repartition(F.shiftright("at", PART_BITS)).mapInArrow(_filter_parts(PART_BITS), "part long, bits binary").toLocalIterator():
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
 def _wanted_sets(width: int, bits):
     def run(batches):
         wanted = bits.value
         for batch in batches:
-            at = batch.column("h").to_numpy(zero_copy_only=False).view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
-            batch = batch.filter(pa.array((wanted[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)))
+            at = batch.column("h").to_numpy() & 8 * len(wanted) - 1
+            batch = batch.filter(pa.array((wanted[at >> 3] >> (at & 7) & 1).astype(bool)))
             for _, sets in _sets(batch, width):
                 sets = [s for s in sets if len(s)]
                 offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
@@ -258,13 +288,8 @@ def _components(links: DataFrame) -> DataFrame:
 def _verified(texts: DataFrame, pairs: DataFrame, owners: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs whose sets are similar, by the sets themselves."""
     pairs = materialize(pairs)
-    needed = pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).distinct().join(owners, "node")
-    at = F.col("h").bitwiseAND((1 << FILTER_BITS) - 1)
-    words = needed.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")).collect()
-    bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    for r in words:
-        bits[r.word] = r.bits & (1 << 64) - 1
-    sets = texts.mapInArrow(_wanted_sets(width, texts.sparkSession.sparkContext.broadcast(bits)), "node long, shingles array<long>")
+    needed = materialize(pairs.select(F.col("src").alias("node")).union(pairs.select("dst")).distinct().join(owners, "node").select("h"))
+    sets = texts.mapInArrow(_wanted_sets(width, texts.sparkSession.sparkContext.broadcast(_filter(needed))), "node long, shingles array<long>")
     left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("src", "dst"))
     both = F.size(F.array_intersect("src_set", "dst_set"))
     return materialize(

@@ -3,6 +3,7 @@
 import random
 import re
 
+from spokeflow.llm import jaccard_join
 from spokeflow.llm.jaccard_join import jaccard_components
 
 
@@ -50,5 +51,14 @@ def test_components_equal_brute_force(spark):
     assert sorted(map(tuple, found), key=str) == brute_force(rows)
 
 
+def test_a_filter_in_parts_or_too_small_loses_no_set(spark, monkeypatch):
+    rows = made_up_documents(6)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "PART_BITS", 4)
+    for most in (12, 5):
+        monkeypatch.setattr(jaccard_join, "MOST_FILTER_BITS", most)
+        assert sorted(map(tuple, jaccard_components(docs).collect()), key=str) == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
