@@ -12,9 +12,6 @@ pattern, searched with others of their length.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,25 +19,26 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.rows import add_columns
 from spokeflow.llm.text import LETTER_WORDS, Words, hash_words, mix, text_blocks
+from spokeflow.session import materialize
 
-#: Words of benchmark items that are searched for at once.
-BLOCK_WORDS = 1_000_000
+#: Words of benchmark items that are searched for at once.  Their index takes about 50 bytes for each.
+BLOCK_WORDS = 4_000_000
 #: Positions that one lane of the search covers.
 LANE = 256
 
 
 class PatternSearch:
-    """Finds patterns of one length, given as rows of word hashes."""
-
-    def __init__(self, patterns: np.ndarray):
-        self._patterns, self._length = patterns, patterns.shape[1]
-        self._block = min(2, self._length)
-        self._bits = np.uint64(64 - max(12, int(8 * patterns.size).bit_length()))
-        self._shift = np.full(1 << 64 - int(self._bits), self._length - self._block + 1, np.uint8)
-        for last in range(self._block - 1, self._length):
-            at = (self._hash(patterns.ravel(), np.arange(len(patterns)) * self._length + last) >> self._bits).astype(np.int64)
-            self._shift[at] = np.minimum(self._shift[at], self._length - 1 - last)
-        suffixes = self._hash(patterns.ravel(), np.arange(1, len(patterns) + 1) * self._length - 1)
+    """Finds patterns of one length: the runs of ``words`` (hashes) that begin at ``starts``."""
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int):
+        self._words, self._starts, self._length = words, starts, length
+        self._block = min(2, length)
+        self._bits = np.uint64(64 - max(12, (8 * min(len(words), len(starts) * length)).bit_length()))
+        self._shift = np.full(1 << 64 - int(self._bits), length - self._block + 1, np.uint8)
+        for last in range(self._block - 1, length):
+            at = (self._hash(words, starts + last) >> self._bits).astype(np.int64)
+            self._shift[at] = np.minimum(self._shift[at], length - 1 - last)
+        suffixes = self._hash(words, starts + length - 1)
         self._order = np.argsort(suffixes, kind="stable")
         self._suffixes = suffixes[self._order]
 
@@ -69,22 +67,53 @@ class PatternSearch:
         pattern = self._order[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
         same = np.ones(len(starts), bool)
         for k in range(self._length):
-            same[same] = words[starts[same] + k] == self._patterns[pattern[same], k]
+            same[same] = words[starts[same] + k] == self._words[self._starts[pattern[same]] + k]
         return starts[same], pattern[same]
 
 
+def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` for each start, as many as its count."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+class Owners:
+    """Which items have each pattern.  Patterns of the same items share one list."""
+
+    def __init__(self, patterns: np.ndarray, items: np.ndarray):
+        order = np.lexsort((items, patterns))
+        patterns, items = patterns[order], items[order]
+        new = np.ones(len(items), bool)
+        new[1:] = (patterns[1:] != patterns[:-1]) | (items[1:] != items[:-1])
+        patterns, items = patterns[new], items[new]
+        first = np.flatnonzero(np.diff(patterns, prepend=-1))
+        names = np.add.reduceat(mix(items.astype(np.uint64) + np.uint64(1)), first)
+        _, kept, self.list_of = np.unique(names, return_index=True, return_inverse=True)
+        counts = np.diff(first, append=len(items))[kept]
+        self._items, self._ends = items[_runs(first[kept], counts)], np.cumsum(counts)
+        self._firsts = self._ends - counts
+
+    def items(self, of_list: int) -> np.ndarray:
+        return self._items[self._firsts[of_list] : self._ends[of_list]]
+
+
 class ItemSearch:
-    """Searches texts for the windows of benchmark items."""
-
-    def __init__(self, items: Iterable[tuple[str, np.ndarray]], window: int):
-        owners: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-        for name, words in items:
-            length = min(window, len(words))
-            for k in range(len(words) - length + 1 if length else 0):
-                owners[length][words[k : k + length].tobytes()].add(name)
-        self._searches = [
-            (n, PatternSearch(np.frombuffer(b"".join(found), np.uint64).reshape(-1, n)), [sorted(x) for x in found.values()]) for n, found in sorted(owners.items())
-        ]
+    """Searches texts for the windows of benchmark items, given by name and word hashes."""
+
+    def __init__(self, items: list[tuple[str, np.ndarray]], window: int):
+        self._names = np.array([name for name, _ in items], object)
+        words = np.concatenate([np.zeros(0, np.uint64), *(w for _, w in items)])
+        sizes = np.array([len(w) for _, w in items], np.int64)
+        firsts, lengths = np.cumsum(sizes) - sizes, np.minimum(sizes, window)
+        self._searches = []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            of_length = np.flatnonzero(lengths == length)
+            windows = sizes[of_length] - length + 1
+            starts = _runs(firsts[of_length], windows)
+            names = words[starts]
+            for k in range(1, length):
+                names = mix(names) + words[starts + k]
+            _, kept, pattern = np.unique(names, return_index=True, return_inverse=True)
+            self._searches.append((length, PatternSearch(words, starts[kept], length), Owners(pattern, np.repeat(of_length, windows))))
 
     def find(self, words: Words) -> tuple[np.ndarray, list[set[str]]]:
         """Whether each word is in an occurrence, and the items that occur in each text."""
@@ -94,8 +123,8 @@ class ItemSearch:
             np.add.at(change, starts, 1)
             np.add.at(change, starts + length, -1)
             texts = np.searchsorted(words.offsets, starts, "right") - 1
-            for text, pattern in np.unique(np.stack([texts, patterns]), axis=1).T.tolist():
-                items[text].update(owners[pattern])
+            for text, of_list in np.unique(np.stack([texts, owners.list_of[patterns]]), axis=1).T.tolist():
+                items[text].update(self._names[owners.items(of_list)].tolist())
         return np.cumsum(change[:-1]) > 0, items
 
 
@@ -116,7 +145,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 13
     or more are hit.  These replace columns of the same names.  Null and empty texts have
     no words; items without words or id find nothing.
 
-    The benchmark is read in blocks of bounded size, each searched for in turn.
+    The benchmark is read in blocks of bounded size, each searched for in turn.  The rows are
+    stored between them, so that no worker holds the index of more than one block.
     """
     items = add_columns(
         benchmark.select(F.col("item_id").cast("string").alias("name"), F.coalesce("text", F.lit("")).alias("text")).where("name is not null and text > ''"),
@@ -127,9 +157,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 13
     rows = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"), "items": F.array().cast("array<string>"), "hits": F.lit(b"")})
     for k in range(blocks):
         found = items.where(F.pmod(F.xxhash64("name", "words"), F.lit(blocks)) == k).collect()
-        search = docs.sparkSession.sparkContext.broadcast([(r.name, np.frombuffer(r.words, np.uint64)) for r in found])
+        search = docs.sparkSession.sparkContext.broadcast(ItemSearch([(r.name, np.frombuffer(r.words, np.uint64)) for r in found], window))
         drop = (text_col,) if k == blocks - 1 and not keep_text else ()
-        rows = add_columns(rows, "n_words long, n_hit long, items array<string>, hits binary", _searched(search, window, text_col), drop)
+        rows = add_columns(rows, "n_words long, n_hit long, items array<string>, hits binary", _searched(search, text_col), drop)
+        if k < blocks - 1:
+            rows = materialize(rows)
+            search.unpersist()
     return rows.withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
 
 
@@ -144,9 +177,9 @@ def _joined(parts):
     return compute
 
 
-def _searched(items, window: int, text_col: str):
+def _searched(items, text_col: str):
     def compute(batches):
-        search = ItemSearch(items.value, window)
+        search = items.value
         for batch in batches:
             earlier = zip(batch.column("items").to_pylist(), batch.column("hits").to_pylist(), strict=True)
             rows = []
