@@ -26,7 +26,10 @@ from spokeflow.session import output_path
 
 #: Shorter payloads are stored each time.
 LEAST_SHARED = 100
-RECORDS_PER_FILE = 10_000
+#: An archive has at most so many records, and bytes of payloads before compression: readers
+#: load a file whole, and Spark reads none above 2 GB.
+RECORDS_PER_FILE = 5_000
+FILE_BYTES = 2_000_000_000
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
@@ -113,17 +116,29 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     Of equal payloads of at least 100 bytes, that with the smallest id is stored (each of
     the rows, if several have this id); the others refer to it.  A null page is empty.  A
     null id is never referred to: without another id the rows are all stored.
+
+    Pages too large for an archive with the usual number of records go to archives of their own,
+    with fewer.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    shared = rows.where(F.length("payload") >= LEAST_SHARED).groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1 and first is not null").drop("n")
+    sizes = output_path(pages.sparkSession, "payload-sizes")
+    rows.select("id", "digest", F.length("payload").alias("size")).write.parquet(sizes)
+    known = pages.sparkSession.read.parquet(sizes)
+    shared = known.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1 and first is not null").drop("n")
     index = output_path(pages.sparkSession, "shared-payloads")
     shared.write.parquet(index)  # a stored table has a known size: Spark broadcasts it only while it is small
     first = pages.sparkSession.read.schema(shared.schema).parquet(index)
     refers_to = F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first").cast("string"))
     records = rows.join(first, "digest", "left").select(F.col("id").cast("string").alias("page"), "url", "payload", "digest", refers_to.alias("refers_to"))
-    members = records.mapInArrow(_members(date), "member binary").select(F.col("member").cast("string").alias("value"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    usual, largest = FILE_BYTES // RECORDS_PER_FILE, known.agg(F.max("size")).first()[0] or 0
+    parts = [(records, RECORDS_PER_FILE)]
+    if largest > usual:
+        large = F.length("payload") > usual
+        parts = [(records.where(~large), RECORDS_PER_FILE), (records.where(large), max(1, FILE_BYTES // largest))]
+    for k, (part, most) in enumerate(parts):
+        members = part.mapInArrow(_members(date), "member binary").select(F.col("member").cast("string").alias("value"))
+        members.write.mode("append" if k else "error").option("lineSep", "\0").option("maxRecordsPerFile", most).text(path)
 
 
 def read_archives(spark: SparkSession, path: str, keep_payload: bool = False) -> DataFrame:

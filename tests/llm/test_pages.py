@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.llm import url_filter
+from spokeflow.llm import url_filter, warc
 from spokeflow.llm.html_text import Page, extract_text
 from spokeflow.llm.url_filter import judge_urls
 from spokeflow.llm.warc import page_record, read_archives, read_records, write_archives
@@ -109,6 +109,24 @@ def test_archives_round_trip(spark):
     assert sum(gzip.decompress(f.content).count(b"WARC/1.1\r\n") for f in files) == len(rows)
 
 
+def test_archives_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", 10)
+    monkeypatch.setattr(warc, "FILE_BYTES", 10_000)
+    pages = [(k, "http://a", str(k) * size) for k, size in enumerate([5] * 25 + [3000] * 5 + [1500] * 4)]
+    path = output_path(spark, "archives")
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).collect()
+    sizes = [[int(r.http[0]["content-length"]) for r in read_records([f.content])] for f in files]
+    assert all(len(s) <= 10 and sum(s) <= 10_000 for s in sizes)
+    assert sorted(sum(sizes, [])) == sorted(len(p[2]) for p in pages)
+
+
+def test_archives_of_no_pages(spark):
+    path = output_path(spark, "archives")
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert read_archives(spark, path).collect() == []
+
+
 def test_reader_takes_any_chunks_and_finds_damage():
     digest = lambda b: hashlib.sha256(b).hexdigest()
     good = b"".join(page_record(str(k), "http://a", b"x" * k, digest(b"x" * k), None, "2020-01-01T00:00:00Z") for k in range(5))
