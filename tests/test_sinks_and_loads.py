@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from spokeflow.catalog import REPORTS
-from spokeflow.plans.ingest import append_files, load_keyed_incrementally
+from spokeflow.plans.ingest import append_files, delivery_order, lay_out_by_delivery, load_keyed_incrementally
 from spokeflow.plans.keyed import RENTAL_SCHEMA, rentals_with_weather
 from spokeflow.plans.trips import keyed_trips, keyed_weather
 from spokeflow.session import TABLES_CONF
@@ -120,6 +120,14 @@ def test_incremental_load_resumes_after_a_stop(spark, small_dir):
     assert log.count() == log.select("loaded_at", "src_file").distinct().count()
 
 
+def test_each_delivery_is_laid_out_in_one_file(spark, small_dir):
+    lines = read_ride_lines(spark, small_dir).repartition(8)
+    path = os.path.join(_new_dir(), "deliveries")
+    laid_out = lay_out_by_delivery(lines, delivery_order(lines), path)
+    assert sum(d.count() for d in laid_out) == lines.count()
+    assert all(len(d.inputFiles()) == 1 for d in laid_out)
+
+
 def test_scale_settings_grow_with_input():
     from spokeflow.session import scale_settings
 
