@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.catalog import REPORTS
 from spokeflow.plans.ingest import append_files, delivery_order, lay_out_by_delivery, load_keyed_incrementally
@@ -128,6 +129,15 @@ def test_each_delivery_is_laid_out_in_one_file(spark, small_dir):
     assert all(len(d.inputFiles()) == 1 for d in laid_out)
 
 
+def test_deliveries_of_one_month_write_that_month_once(spark, small_dir):
+    # Made up: the lines of one month, dealt over five files that land one after another.
+    part = F.pmod("src_line", F.lit(5)).cast("string")
+    lines = read_ride_lines(spark, small_dir).where("start_time like '2014-03%'").withColumn("src_file", F.concat(F.lit("part-"), part))
+    state = os.path.join(_new_dir(), "state")
+    assert _rows(load_keyed_incrementally(lines, state)) == _rows(keyed_trips(lines))
+    assert len([folder for folder, _, _ in os.walk(state) if "start_month=" in folder]) == 1
+
+
 def test_scale_settings_grow_with_input():
     from spokeflow.session import scale_settings
 
