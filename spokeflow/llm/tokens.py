@@ -40,10 +40,10 @@ class TextEncoder:
     those of its words in a row.  Texts of the first 256 characters are cut just as the tokenizer
     does; others into runs of white space with what follows, which no word crosses.  New
     words are encoded many at a time, as one text with a digit between them.  ``most`` bounds the
-    words remembered; then the older half is forgotten, and encoded again when it returns.
+    words remembered; then the quarter not seen for longest is forgotten, and encoded again when it returns.
     """
 
-    def __init__(self, path: str, most: int = 100_000):
+    def __init__(self, path: str, most: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
@@ -82,12 +82,16 @@ class TextEncoder:
                 held.append(self._cut(text or ""))
                 size += len(text or "")
             if size >= GROUP_CHARACTERS or text is ...:
-                self._learn(set().union(*held).difference(known))
+                words = set().union(*held)
+                new = words.difference(known)
+                for word in words - new:
+                    known[word] = known.pop(word)  # now the latest
+                self._learn(new)
                 for chunks in held:
                     yield np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.uint32)
                 held, size = [], 0
                 if len(known) > self._most:
-                    for chunk in [*islice(known, self._most // 2)]:
+                    for chunk in [*islice(known, len(known) - self._most * 3 // 4)]:
                         del known[chunk]
 
 

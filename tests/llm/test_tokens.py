@@ -102,3 +102,15 @@ def test_texts_of_any_characters_have_the_ids_of_the_tokenizer(name):
     plain = Tokenizer.from_file(tokenizer_file(name))
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_words_in_use_are_remembered_longest(monkeypatch):
+    """Made-up words: one that every group of texts holds stays known, however many others pass by."""
+    monkeypatch.setattr("spokeflow.llm.tokens.GROUP_CHARACTERS", 1)
+    encoder, learned = TextEncoder(tokenizer_file("byte_bpe_50k.json"), most=8), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda new: (learned.extend(new), learn(new)))
+    for a in "abcdefghijklmnopqrstuvwxyz":
+        [*encoder.encode([f"often x{a}y"])]
+    assert learned.count("often") == 1
+    assert len(encoder._known) <= 8
