@@ -23,7 +23,7 @@ from spokeflow.functions.parsing import (
     utc_date,
 )
 from spokeflow.operators.cleaning import all_present, latest_per_key
-from spokeflow.plans.trips import is_complete_trip, keyed_weather, typed_trips
+from spokeflow.plans.trips import is_complete_trip, keyed_weather, ride_hashes, typed_trips
 from spokeflow.schemas import TRIP_FIELDS, WEATHER_FIELDS
 from spokeflow.sources.stored import StoredTable
 from spokeflow.sources.tables import read_ride_lines, read_weather_lines
@@ -70,10 +70,13 @@ def duplicate_line_report(ride_lines: DataFrame) -> DataFrame:
     """Trip contents (all 15 fields as text) carried by more than one line.
 
     Two plain aggregations -- lines per (content, file), then per content --
-    so counting distinct files needs no expanded copy of every line.
+    so counting distinct files needs no expanded copy of every line.  Two 64-bit
+    hashes stand for the content, so the shuffles carry little of the text.
     """
-    per_file = ride_lines.groupBy(*TRIP_FIELDS, "src_file").agg(F.count(F.lit(1)).alias("_n"))
-    g = per_file.groupBy(*TRIP_FIELDS).agg(
+    content = ["bike_id", "start_time", "ride_1", "ride_2"]
+    lines = ride_lines.select("src_file", "bike_id", "start_time", *ride_hashes())
+    per_file = lines.groupBy(*content, "src_file").agg(F.count(F.lit(1)).alias("_n"))
+    g = per_file.groupBy(*content).agg(
         F.sum("_n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("files"),
         F.min("src_file").alias("first_file"),
