@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from spokeflow.plans import quality
+from spokeflow.plans import quality, trips
 from spokeflow.sources.tables import read_ride_lines
 
 
@@ -24,3 +24,7 @@ def lines(spark, small_dir):
 
 def test_repeated_content_is_counted_by_hashes(lines):
     assert all("stop_time" not in keys.split("\n")[0] for keys in _shuffled(quality.duplicate_line_report(lines)))
+
+
+def test_keyed_trips_are_not_sorted_before_the_shuffle(lines):
+    assert "Sort" not in _shuffled(trips.keyed_trips(lines))[-1]
