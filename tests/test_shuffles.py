@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from spokeflow.plans import quality, trips
+from spokeflow.plans import quality, stations, trips
 from spokeflow.sources.tables import read_ride_lines
 
 
@@ -28,3 +28,7 @@ def test_repeated_content_is_counted_by_hashes(lines):
 
 def test_keyed_trips_are_not_sorted_before_the_shuffle(lines):
     assert "Sort" not in _shuffled(trips.keyed_trips(lines))[-1]
+
+
+def test_station_catalog_reads_trips_once(lines):
+    assert _plan(stations.station_catalog(trips.trips(lines))).count("FileScan") == 1
