@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from spokeflow.plans import quality, stations, trips
-from spokeflow.sources.tables import read_ride_lines
+from spokeflow.plans import keyed, quality, stations, trips
+from spokeflow.sources.tables import read_ride_lines, read_ride_store
 
 
 def _plan(df) -> str:
@@ -30,5 +30,10 @@ def test_keyed_trips_are_not_sorted_before_the_shuffle(lines):
     assert "Sort" not in _shuffled(trips.keyed_trips(lines))[-1]
 
 
+def test_merging_a_load_makes_it_once(spark, small_dir, lines):
+    merged = keyed.upsert_keyed(read_ride_store(spark, small_dir), trips.keyed_trips(lines))
+    assert _plan(merged).count("FileScan") == 2
+
+
 def test_station_catalog_reads_trips_once(lines):
     assert _plan(stations.station_catalog(trips.trips(lines))).count("FileScan") == 1
