@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from spokeflow.functions.parsing import read_int, start_day, start_timestamp
 from spokeflow.plans.ingest import trip_weather_facts
 from spokeflow.plans.stations import clean_name
-from spokeflow.plans.trips import keyed_weather
-from spokeflow.schemas import TRIP_FIELDS
-from spokeflow.session import materialize
+from spokeflow.plans.trips import keyed_weather, rides
+from spokeflow.session import materialize, output_path
 from spokeflow.sources.stored import StoredTable
 from spokeflow.sources.tables import read_ride_lines, read_weather_lines
 
+# What the tables need of a ride.
+TEXT_FIELDS = ("start_time", "start_station_name", "end_station_name", "user_type", "birth_year")
+NUMBER_FIELDS = ("trip_duration", "start_station_id", "end_station_id", "bike_id", "gender")
+
 
 def is_whole_ride() -> Column:
     """The start time, duration, bike and both stations can be read."""
@@ -59,6 +62,15 @@ def with_station_names(facts: DataFrame, names: DataFrame) -> DataFrame:
     return facts
 
 
+def kept_rides(ride_lines: DataFrame) -> DataFrame:
+    """Each ride that can be read, once, with what the tables need of it.
+
+    Numbers are read before the shuffle, which they make smaller.
+    """
+    columns = {f: F.col(f) for f in TEXT_FIELDS} | {f: read_int(f) for f in NUMBER_FIELDS}
+    return rides(ride_lines.where(is_whole_ride()), **columns).drop("ride_1", "ride_2")
+
+
 def build_warehouse(spark: SparkSession, ride_lines: DataFrame, weather: DataFrame) -> DataFrame:
     """Replace the tables of rides, station names, days and quarantined lines; return the rides.
 
@@ -67,9 +79,11 @@ def build_warehouse(spark: SparkSession, ride_lines: DataFrame, weather: DataFra
     whole = F.coalesce(is_whole_ride(), F.lit(False))
     StoredTable(spark, "warehouse_quarantine").replace(ride_lines.where(~whole))
     StoredTable(spark, "warehouse_days").replace(weather)
-    rides = materialize(ride_lines.where(whole).select(*TRIP_FIELDS).distinct())
-    names = StoredTable(spark, "warehouse_station_names").replace(names_by_day(rides))
-    facts = with_station_names(trip_weather_facts(rides, weather, carried=()), names)
+    kept = output_path(spark, "warehouse_kept_rides")
+    kept_rides(ride_lines).write.parquet(kept)
+    whole_rides = spark.read.parquet(kept)
+    names = StoredTable(spark, "warehouse_station_names").replace(names_by_day(whole_rides))
+    facts = with_station_names(trip_weather_facts(whole_rides, weather, carried=()), names)
     return StoredTable(spark, "warehouse_rides").replace(facts.select(
         "start_ts", "start_day", "duration_s", "bike_id", "start_station_id", "start_name", "end_station_id", "end_name",
         "user_type", "birth_year", "gender", "prcp", "snow", "snwd", "tmin", "tmax",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from spokeflow.plans import keyed, quality, stations, trips
+from spokeflow.plans import keyed, quality, stations, trips, warehouse
 from spokeflow.sources.tables import read_ride_lines, read_ride_store
 
 
@@ -37,3 +37,7 @@ def test_merging_a_load_makes_it_once(spark, small_dir, lines):
 
 def test_station_catalog_reads_trips_once(lines):
     assert _plan(stations.station_catalog(trips.trips(lines))).count("FileScan") == 1
+
+
+def test_kept_rides_shuffle_only_what_the_tables_need(lines):
+    assert all("end_station_latitude" not in keys.split("\n")[0] for keys in _shuffled(warehouse.kept_rides(lines)))
