@@ -8,6 +8,8 @@ So neither a hub nor a bike with very many rides meets in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +28,13 @@ def _timed_rides(ride_lines: DataFrame, *ids: str) -> DataFrame:
     return rides(ride_lines, **columns).dropna(subset=list(columns))
 
 
-def _totals_within_day(changes: DataFrame, *keys: str) -> DataFrame:
+def _totals_within_day(changes: DataFrame, *keys: str, counts: Sequence[str] = ()) -> DataFrame:
     """For each second with changes, the sum of all changes of its day up to then (``level``).
 
-    ``changes`` has ``at`` in clock seconds and ``change``; those of one second count as their sum.
+    ``changes`` has ``at`` in clock seconds and ``change``; those of one second count as their sum,
+    as do the columns ``counts``.
     """
-    changes = changes.groupBy(*keys, F.floor(F.col("at") / DAY).alias("_day"), "at").agg(F.sum("change").alias("change"))
+    changes = changes.groupBy(*keys, F.floor(F.col("at") / DAY).alias("_day"), "at").agg(*(F.sum(c).alias(c) for c in ("change", *counts)))
     so_far = Window.partitionBy(*keys, "_day").orderBy("at")
     return changes.withColumn("level", F.sum("change").over(so_far))
 
@@ -48,15 +51,14 @@ def peak_rides_under_way(ride_lines: DataFrame) -> DataFrame:
     over = (end > midnight).cast("int")
     # Every day starts from nothing: a ride over midnight ends there (unseen) and starts anew.
     events = F.array(
-        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
-        F.struct(end.alias("at"), F.when(end == midnight, 0).otherwise(-1).alias("change")),
-        F.struct(midnight.alias("at"), over.alias("change")),
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("starts")),
+        F.struct(end.alias("at"), F.when(end == midnight, 0).otherwise(-1).alias("change"), F.lit(0).alias("starts")),
+        F.struct(midnight.alias("at"), over.alias("change"), F.lit(0).alias("starts")),
     )
-    levels = _totals_within_day(kept.select(F.inline(events)))
+    levels = _totals_within_day(kept.select(F.inline(events)), counts=["starts"])
     best = F.max(F.struct("level", (-F.col("at")).alias("first")))
-    days = levels.groupBy("_day").agg(best.alias("best"))
-    started = kept.select(F.floor(F.col("start") / DAY).alias("_day")).distinct()
-    return days.join(started, "_day", "left_semi").select(
+    days = levels.groupBy("_day").agg(best.alias("best"), F.sum("starts").alias("starts"))
+    return days.where("starts > 0").select(
         clock_day(-F.col("best.first")).alias("day"), F.col("best.level").alias("peak_rides"), clock_timestamp(-F.col("best.first")).alias("peak_at")
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from spokeflow.plans import keyed, quality, stations, trips, warehouse
+from spokeflow.plans import keyed, quality, stations, stock, trips, warehouse
 from spokeflow.sources.tables import read_ride_lines, read_ride_store
 
 
@@ -41,3 +41,7 @@ def test_station_catalog_reads_trips_once(lines):
 
 def test_kept_rides_shuffle_only_what_the_tables_need(lines):
     assert all("end_station_latitude" not in keys.split("\n")[0] for keys in _shuffled(warehouse.kept_rides(lines)))
+
+
+def test_peak_of_rides_reads_them_once(lines):
+    assert _plan(stock.peak_rides_under_way(lines)).count("FileScan") == 1
