@@ -35,6 +35,10 @@ def test_merging_a_load_makes_it_once(spark, small_dir, lines):
     assert _plan(merged).count("FileScan") == 2
 
 
+def test_rekeying_sends_no_load_to_every_task(spark, small_dir, lines):
+    assert "BroadcastHashJoin" not in _plan(keyed.rekeyed_store(read_ride_store(spark, small_dir), lines))
+
+
 def test_station_catalog_reads_trips_once(lines):
     assert _plan(stations.station_catalog(trips.trips(lines))).count("FileScan") == 1
 
