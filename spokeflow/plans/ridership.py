@@ -56,18 +56,14 @@ def zero_filled(daily: DataFrame, value: str = "trips") -> DataFrame:
     return cal.join(daily, "day", "left").select("day", F.coalesce(value, F.lit(0)).cast("bigint").alias(value))
 
 
-def daily_ridership_weather(trips_df: DataFrame, weather: DataFrame) -> DataFrame:
+def daily_ridership_weather(lines: DataFrame, weather: DataFrame) -> DataFrame:
     """Per trip day: trips, distinct bikes, subscriber share, and the day's weather.
 
     Two plain aggregations -- per (day, bike), then per day -- count the
-    distinct bikes without an expanded copy of every trip.
+    distinct bikes without an expanded copy of every trip.  Takes trip lines as delivered.
     """
     per_bike = (
-        trips_df.select(
-            start_day("start_time").alias("day"),
-            read_int("bike_id").alias("bike"),
-            is_subscriber("user_type").cast("long").alias("sub"),
-        )
+        trips(lines, (), day=start_day("start_time"), bike=read_int("bike_id"), sub=is_subscriber("user_type").cast("long"))
         .where(F.col("day").isNotNull())
         .groupBy("day", "bike")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("sub").alias("subs"))
@@ -377,8 +373,7 @@ def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_ridership_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _trips(spark, tables_dir, "start_time", "bike_id", "user_type")
-    return daily_ridership_weather(t, _weather(spark, tables_dir))
+    return daily_ridership_weather(read_ride_lines(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def ridership_by_precip_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from spokeflow.plans import keyed, quality, stations, stock, trips, warehouse
-from spokeflow.sources.tables import read_ride_lines, read_ride_store
+from spokeflow.plans import keyed, quality, ridership, stations, stock, trips, warehouse
+from spokeflow.sources.tables import read_ride_lines, read_ride_store, read_weather_lines
 
 
 def _plan(df) -> str:
@@ -49,3 +49,10 @@ def test_kept_rides_shuffle_only_what_the_tables_need(lines):
 
 def test_peak_of_rides_reads_them_once(lines):
     assert _plan(stock.peak_rides_under_way(lines)).count("FileScan") == 1
+
+
+def test_daily_ridership_drops_copies_of_read_fields(spark, small_dir, lines):
+    weather = trips.keyed_weather(read_weather_lines(spark, small_dir))
+    shuffled = _shuffled(ridership.daily_ridership_weather(lines, weather))
+    assert any("src_line" in keys for keys in shuffled)
+    assert all("start_time" not in keys.split("\n")[0] for keys in shuffled)
