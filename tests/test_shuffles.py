@@ -56,3 +56,9 @@ def test_daily_ridership_drops_copies_of_read_fields(spark, small_dir, lines):
     shuffled = _shuffled(ridership.daily_ridership_weather(lines, weather))
     assert any("src_line" in keys for keys in shuffled)
     assert all("start_time" not in keys.split("\n")[0] for keys in shuffled)
+
+
+def test_haul_plan_drops_copies_of_read_fields(lines):
+    shuffled = [keys.split("\n")[0] for keys in _shuffled(stations.rebalancing_haul_plan(lines))]
+    assert any("src_line" in keys for keys in shuffled)
+    assert all("start_time" not in keys for keys in shuffled)
